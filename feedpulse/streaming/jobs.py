@@ -157,6 +157,7 @@ def bucket_metrics_job(
         partials=_bucket_partials,
         finalize=_bucket_finalize,
         input_schema=EVENTS_SCHEMA,
+        sources=(FEED_KIND, MESSAGE_KIND),
     )
     if with_alerts:
         job.on_emit = lambda emit_id: judge_new_buckets(spark, folders, emit_id, n, a)
@@ -269,6 +270,7 @@ def daily_feed_kpis_job(
         partials=_feed_day_partials,
         finalize=_feed_day_finalize,
         input_schema=EVENTS_SCHEMA,
+        sources=(FEED_KIND,),
         output_partition="date",
     )
 
@@ -315,6 +317,7 @@ def daily_mart_job(
         partials=_mart_partials,
         finalize=_mart_finalize,
         input_schema=EVENTS_SCHEMA,
+        sources=(FEED_KIND, MESSAGE_KIND),
         output_partition="event_date",
     )
 

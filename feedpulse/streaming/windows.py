@@ -10,7 +10,8 @@ Each micro-batch (``foreachBatch``):
 
 1. aggregates its counted rows into partial aggregates that merge by summing, and writes them
    to a state table partitioned by (window date, batch id);
-2. records the batch's arrival clock in a progress table, one partition per batch id;
+2. records the latest arrival per source in a progress table, one partition per batch id;
+   the stream's clock is the slowest source's latest arrival;
 3. finalizes the windows whose closing point fell between the previous clock and this one,
    reading only those windows' date partitions of the state table, and writes them to the
    output table in a partition for this batch.
@@ -50,7 +51,7 @@ class ClosingWindows:
     length and ``lateness`` the allowed lateness. ``partials`` turns counted rows (with a
     ``wstart`` column) into named partial aggregates, each keeping ``wstart``. ``finalize``
     turns the partials of closing windows into output rows. ``input_schema`` is the stream's
-    schema. ``on_emit`` is called with the emission id (the output partition value) after each
+    schema and ``sources`` the values of ``source_column`` that tag its input streams. ``on_emit`` is called with the emission id (the output partition value) after each
     write of newly closed windows.
     """
 
@@ -63,6 +64,8 @@ class ClosingWindows:
     partials: Callable[[DataFrame], dict[str, DataFrame]]
     finalize: Callable[[dict[str, DataFrame]], DataFrame]
     input_schema: T.StructType
+    sources: tuple[str, ...]
+    source_column: str = "kind"
     output_partition: str = "emit_batch"
     on_emit: Callable[[int], None] | None = None
     partial_schemas: dict[str, T.StructType] = field(init=False, default_factory=dict)
@@ -83,31 +86,29 @@ class ClosingWindows:
 
     # -- clock ------------------------------------------------------------------------------
 
-    def _clock_before(self, batch_id: int) -> datetime | None:
+    def _clocks(self, where: Column | None = None) -> dict[str, datetime]:
+        """Latest arrival per source over the recorded batches (optionally filtered)."""
         path = self._progress_path()
         if not _exists(self.spark, path):
+            return {}
+        progress = self.spark.read.parquet(path)
+        if where is not None:
+            progress = progress.where(where)
+        rows = progress.groupBy("source").agg(F.max("clock").alias("clock")).collect()
+        return {r["source"]: r["clock"] for r in rows if r["clock"] is not None}
+
+    def _clock(self, per_source: dict[str, datetime]) -> datetime | None:
+        """The stream's arrival clock: the slowest source's latest arrival, so no source can
+        close a window while another may still deliver rows for it."""
+        if any(src not in per_source for src in self.sources):
             return None
-        row = (
-            self.spark.read.parquet(path)
-            .where(F.col("batch_id") < batch_id)
-            .agg(F.max("clock").alias("clock"))
-            .first()
-        )
-        return row["clock"] if row else None
-
-    def _latest_clock(self) -> datetime | None:
-        path = self._progress_path()
-        if not _exists(self.spark, path):
-            return None
-        row = self.spark.read.parquet(path).agg(F.max("clock").alias("clock")).first()
-        return row["clock"] if row else None
+        return min(per_source[src] for src in self.sources)
 
-    def _record_clock(self, batch_id: int, clock: datetime | None) -> None:
-        row = self.spark.createDataFrame(
-            [(clock, batch_id)], "clock timestamp, batch_id int"
-        )
+    def _record_clocks(self, batch_id: int, per_source: dict[str, datetime]) -> None:
+        rows = [(src, clock, batch_id) for src, clock in per_source.items()] or [(None, None, batch_id)]
         (
-            row.coalesce(1)
+            self.spark.createDataFrame(rows, "source string, clock timestamp, batch_id int")
+            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -181,11 +182,19 @@ class ClosingWindows:
             )
             counted = rows.where(F.col("received_at") < close_at)
             self._write_partials(counted, batch_id)
-            seen = rows.agg(F.max("received_at").alias("clock")).first()["clock"]
-            before = self._clock_before(batch_id)
-            now = max((c for c in (before, seen) if c is not None), default=None)
-            self._record_clock(batch_id, now)
-            lo, hi = self._start_bound(before), self._start_bound(now)
+            seen = {
+                r["source"]: r["clock"]
+                for r in rows.groupBy(F.col(self.source_column).alias("source"))
+                .agg(F.max("received_at").alias("clock"))
+                .collect()
+                if r["clock"] is not None
+            }
+            before = self._clocks(F.col("batch_id") < batch_id)
+            self._record_clocks(batch_id, seen)
+            now = dict(before)
+            for src, clock in seen.items():
+                now[src] = max(clock, before[src]) if src in before else clock
+            lo, hi = self._start_bound(self._clock(before)), self._start_bound(self._clock(now))
             if hi is not None and (lo is None or hi > lo):
                 self._emit(lo, hi, batch_id)
         finally:
@@ -193,7 +202,7 @@ class ClosingWindows:
 
     def finish(self) -> None:
         """The input is exhausted: close every window not closed yet."""
-        self._emit(self._start_bound(self._latest_clock()), None, FINAL)
+        self._emit(self._start_bound(self._clock(self._clocks())), None, FINAL)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the streaming query; returns the ``StreamingQuery``."""

@@ -20,9 +20,9 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
-        con.execute(
-            f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')"
-        )
+        path = Path(data_dir) / f"{table}.parquet"
+        source = f"{path}/*.parquet" if path.is_dir() else str(path)
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
     cur = con.execute(sql)
     columns = [c[0] for c in cur.description]
     return columns, cur.fetchall()
