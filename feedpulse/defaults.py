@@ -44,8 +44,9 @@ MESSAGE_MEASURES = ("messages_received", "messages_sent", "users_received", "use
 # How long after a bucket or day ends the streaming jobs still accept its rows.
 ALLOWED_LATENESS = timedelta(hours=1)
 
-# Relative standard deviation of the approximate distinct counts of message peers.
-PEER_RSD = 0.02
+# Size of the HLL sketches that estimate distinct message peers: 2^12 slots, about 1.6%
+# relative standard error on large counts; small counts are kept as exact lists.
+PEER_SKETCH_LG_K = 12
 
 # Days in the morning report's week (D-7 .. D-1).
 REPORT_DAYS = 7

@@ -112,3 +112,25 @@ def metrics_to_long(
     return buckets.select(
         *keys, "ts", *[F.col(m).cast("double").alias(m) for m in metrics]
     ).unpivot([*keys, "ts"], list(metrics), "metric", "value").select(*keys, "metric", "ts", "value")
+
+
+def bucket_gaps(
+    feed: DataFrame, messages: DataFrame, minutes: int = BUCKET_MINUTES
+) -> DataFrame:
+    """Buckets that have rows on one side only, which the alert metrics leave out: one row per
+    such bucket with ``missing`` = ``messages`` or ``feed`` and the other side's row count.
+
+    An outage of one side makes its buckets vanish from the alert series instead of alerting;
+    this table shows them.
+    """
+    feed_side = feed.select(bucket_start("time", minutes).alias("ts")).groupBy("ts").agg(
+        F.count(F.lit(1)).alias("feed_rows")
+    )
+    joined = feed_side.join(messages_per_bucket(messages, minutes), "ts", "full")
+    return joined.where(F.col("feed_rows").isNull() | F.col("messages").isNull()).select(
+        "ts",
+        F.to_date("ts").alias("date"),
+        bucket_label("ts").alias("hm"),
+        F.when(F.col("messages").isNull(), F.lit("messages")).otherwise(F.lit("feed")).alias("missing"),
+        F.coalesce(F.col("feed_rows"), F.col("messages")).alias("rows_present"),
+    )

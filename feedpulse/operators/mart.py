@@ -29,7 +29,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import DIMENSIONS, MART_MEASURES, MESSAGE_MEASURES, PEER_RSD, UNKNOWN
+from feedpulse.defaults import DIMENSIONS, MART_MEASURES, MESSAGE_MEASURES, PEER_SKETCH_LG_K, UNKNOWN
 from feedpulse.functions.time import in_time_range
 from feedpulse.operators.feed import feed_activity_by_user
 from feedpulse.operators.messages import message_user_day, message_user_day_approx
@@ -112,18 +112,18 @@ def build_daily_mart(
     start: datetime | None = None,
     end: datetime | None = None,
     approximate_peers: bool = False,
-    rsd: float = PEER_RSD,
+    lg_k: int = PEER_SKETCH_LG_K,
 ) -> DataFrame:
     """Mart rows for every UTC day with events in ``[start, end)`` (all days when unset).
 
     The range filters the raw event timestamps, so it is pushed into both Parquet scans; a
     backfill of many days is one job. ``approximate_peers`` switches the per-user distinct
-    peer counts to HyperLogLog++ estimates.
+    peer counts to HLL sketch estimates.
     """
     feed = feed.where(in_time_range("time", start, end))
     messages = messages.where(in_time_range("time", start, end))
     if approximate_peers:
-        by_user = message_user_day_approx(messages, rsd)
+        by_user = message_user_day_approx(messages, lg_k)
     else:
         by_user = message_user_day(messages)
     wide = user_day_activity(feed_activity_by_user(feed), by_user, how)

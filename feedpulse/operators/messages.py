@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import PEER_RSD
+from feedpulse.defaults import PEER_SKETCH_LG_K
 from feedpulse.functions.time import event_date
 
 SENT = "sent"
@@ -113,11 +113,17 @@ def message_user_day(messages: DataFrame) -> DataFrame:
     return fold_edge_counts(edge_counts(message_edges(messages)))
 
 
-def message_user_day_approx(messages: DataFrame, rsd: float = PEER_RSD) -> DataFrame:
-    """As :func:`message_user_day`, with distinct peers estimated by HyperLogLog++ sketches.
+def _estimated_distinct(col, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
-    One shuffle on (user, day) carrying fixed-size sketches instead of one row per distinct
-    peer, which bounds memory for accounts with very many peers. Message counts stay exact.
+
+def message_user_day_approx(messages: DataFrame, lg_k: int = PEER_SKETCH_LG_K) -> DataFrame:
+    """As :func:`message_user_day`, with distinct peers estimated by HLL sketches.
+
+    One shuffle on (user, day) carrying bounded-size sketches instead of one row per distinct
+    peer, which bounds memory and shuffle volume for accounts with very many peers. The sketches
+    (Apache DataSketches HLL) keep small peer sets as exact lists, so typical users get exact
+    counts; message counts are always exact.
     """
     edges = message_edges(messages)
     sent = F.col("role") == F.lit(SENT)
@@ -125,16 +131,16 @@ def message_user_day_approx(messages: DataFrame, rsd: float = PEER_RSD) -> DataF
     return edges.groupBy("user_id", "event_date").agg(
         F.count_if(received).alias("messages_received"),
         F.count_if(sent).alias("messages_sent"),
-        F.approx_count_distinct(F.when(received, F.col("peer")), rsd).alias("users_received"),
-        F.approx_count_distinct(F.when(sent, F.col("peer")), rsd).alias("users_sent"),
+        _estimated_distinct(F.when(received, F.col("peer")), lg_k).alias("users_received"),
+        _estimated_distinct(F.when(sent, F.col("peer")), lg_k).alias("users_sent"),
     )
 
 
-def approx_distinct_peers(messages: DataFrame, rsd: float = PEER_RSD) -> DataFrame:
+def approx_distinct_peers(messages: DataFrame, lg_k: int = PEER_SKETCH_LG_K) -> DataFrame:
     """Approximate distinct peers per (user_id, event_date, role): recipients for ``sent``,
-    senders for ``received``. The set of rows is exact; ``peers`` is a HyperLogLog++ estimate."""
+    senders for ``received``. The set of rows is exact; ``peers`` is an HLL sketch estimate."""
     return (
         message_edges(messages)
         .groupBy("user_id", "event_date", "role")
-        .agg(F.approx_count_distinct("peer", rsd).alias("peers"))
+        .agg(_estimated_distinct(F.col("peer"), lg_k).alias("peers"))
     )

@@ -38,6 +38,11 @@ def bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_ops.bucket_metrics(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))
 
 
+def bucket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets with feed rows but no messages or the reverse: the ones alerts cannot see."""
+    return bucket_ops.bucket_gaps(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))
+
+
 def bucket_metrics_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket metrics with the feed measures split by operating system."""
     return bucket_ops.bucket_metrics(

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import PEER_RSD
+from feedpulse.defaults import PEER_SKETCH_LG_K
 from feedpulse.functions.time import parse_as_of
 from feedpulse.operators import feed as feed_ops
 from feedpulse.operators import mart as mart_ops
@@ -73,9 +73,11 @@ def message_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_peers(spark: SparkSession, data_dir: str, rsd: float = PEER_RSD) -> DataFrame:
+def approx_distinct_peers(
+    spark: SparkSession, data_dir: str, lg_k: int = PEER_SKETCH_LG_K
+) -> DataFrame:
     """Approximate distinct peers per user, day and role (sent / received)."""
-    return message_ops.approx_distinct_peers(inputs.messages(spark, data_dir), rsd)
+    return message_ops.approx_distinct_peers(inputs.messages(spark, data_dir), lg_k)
 
 
 def _wide(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
@@ -166,7 +168,7 @@ def daily_mart_left(
 
 
 def daily_mart_approx_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart with HyperLogLog++ estimates of the per-user distinct peer counts."""
+    """The mart with HLL sketch estimates of the per-user distinct peer counts."""
     return mart_rows(spark, data_dir, approximate_peers=True)
 
 
