@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of tables and compare results as multisets."""
+"""Run expected-result SQL in DuckDB over a folder of tables and compare results as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with it in DuckDB, on the smallest tables and on the
+"""Every job with expected-result SQL agrees with it in DuckDB, on the smallest tables and on the
 dirty copy (NULLs, repeated rows, repeated keys, rows out of arrival order)."""
 
 from __future__ import annotations
