@@ -23,7 +23,7 @@ from feedpulse.operators import detector
 from feedpulse.operators import mart as mart_ops
 from feedpulse.operators import messages as message_ops
 from feedpulse.operators.feed import is_like, is_view
-from feedpulse.session import work_dir
+from feedpulse.session import use_utc, work_dir
 from feedpulse.sources.mart_store import _exists
 from feedpulse.sources.schemas import (
     BUCKET_METRICS_SCHEMA,
@@ -50,6 +50,7 @@ def event_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Feed and/or message rows as one stream, tagged by ``kind``, in the events schema."""
+    use_utc(spark)
     parts = []
     if feed_path:
         parts.append(
