@@ -37,8 +37,8 @@ GROUP_SETS = 128
 SHARED = 4
 CELL_BITS = 22  # cells of the count sketch
 BLOCK_BITS = 18  # cells merged by one group
-FLUSH_TOKENS = 8_000_000
-SLAB = 65_536  # tokens compared at a time
+FLUSH_TOKENS = 4_000_000
+SLAB = 32_768  # tokens compared at a time
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
@@ -127,8 +127,7 @@ def _token_lists(docs: DataFrame, pick) -> DataFrame:
 def _incidence(sets: list[np.ndarray], begin: int, end: int) -> np.ndarray:
     out = np.zeros((len(sets), end - begin), np.float32)
     for row, tokens in enumerate(sets):
-        lo, hi = np.searchsorted(tokens, (begin, end))
-        out[row, tokens[lo:hi] - begin] = 1
+        out[row, tokens[(tokens >= begin) & (tokens < end)] - begin] = 1
     return out
 
 
