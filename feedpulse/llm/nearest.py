@@ -35,7 +35,7 @@ TABLES = 3
 PROJECTIONS = 8
 INTERVALS = 3
 REGION_PROJECTIONS = 2  # buckets that agree on these are searched together
-SUCCESS = 0.92
+SUCCESS = 0.94
 SAMPLE = 2_000
 SLICE_VECTORS = 20_000
 BLOCK_QUERIES = 4_000
