@@ -44,9 +44,9 @@ MESSAGE_MEASURES = ("messages_received", "messages_sent", "users_received", "use
 # How long after a bucket or day ends the streaming jobs still accept its rows.
 ALLOWED_LATENESS = timedelta(hours=1)
 
-# Size of the HLL sketches that estimate distinct message peers: 2^12 slots, about 1.6%
+# Size of the HLL sketches that estimate distinct message peers: 2^14 slots, about 0.8%
 # relative standard error on large counts; small counts are kept as exact lists.
-PEER_SKETCH_LG_K = 12
+PEER_SKETCH_LG_K = 14
 
 # Days in the morning report's week (D-7 .. D-1).
 REPORT_DAYS = 7
@@ -57,3 +57,8 @@ REPORT_DAYS = 7
 FEED_REPORT_AS_OF = "2025-12-01 08:00:00"
 MESSENGER_REPORT_AS_OF = "2025-11-05 08:00:00"
 ALERT_RUN_AS_OF = "2025-11-30 12:40:00"
+MART_LOAD_AS_OF = "2025-11-05 16:20:00"
+
+# First and last poll of the alert backtest: every quarter hour of the archived period.
+REPLAY_FIRST_POLL = "2025-11-03 00:15:00"
+REPLAY_LAST_POLL = "2025-12-01 00:00:00"

@@ -81,6 +81,12 @@ def ts_literal(moment: datetime) -> Column:
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
+def from_micros(micros: int) -> datetime:
+    """Microseconds since the epoch as a naive UTC datetime. Collected timestamps come in the
+    driver's time zone, so moments leave Spark as microseconds."""
+    return datetime(1970, 1, 1) + timedelta(microseconds=micros)
+
+
 def in_time_range(col: str, start: datetime | None, end: datetime | None) -> Column:
     """``start <= col < end`` with either side optional; pushed down to Parquet scans."""
     cond = F.lit(True)

@@ -168,3 +168,23 @@ def alert_summary_by_day(alerts: DataFrame) -> DataFrame:
         )
         .select("date", "metric", "alerts", "spikes", "drops")
     )
+
+
+def alert_noise_by_hour(judged: DataFrame) -> DataFrame:
+    """Alerts, judged buckets, mean value and mean band width per metric and hour of day."""
+    could_judge = F.col("value").isNotNull() & F.col("low").isNotNull() & F.col("up").isNotNull()
+    seen = lambda column: F.when(could_judge, column)
+    return (
+        judged.groupBy("metric", F.hour("ts").alias("hour"))
+        .agg(
+            F.count_if(could_judge).alias("buckets"),
+            F.count_if(could_judge & F.col("is_alert")).alias("alerts"),
+            F.avg(seen(F.col("value"))).alias("mean_value"),
+            F.avg(seen(F.col("up") - F.col("low"))).alias("mean_band_width"),
+        )
+        .select(
+            "metric", "hour", "buckets", "alerts",
+            F.try_divide("alerts", "buckets").cast("double").alias("alert_rate"),
+            "mean_value", "mean_band_width",
+        )
+    )

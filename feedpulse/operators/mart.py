@@ -105,6 +105,31 @@ def sum_by_dimension(long: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored minus rebuilt totals for each key that either has on a stored day. Repeated stored
+    rows count each time. On a day that cannot be rebuilt the differences are NULL."""
+    keys = ["event_date", "dimension", "dimension_value"]
+    old = stored.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("stored_rows"), *[F.sum(m).alias(f"old_{m}") for m in MART_MEASURES]
+    )
+    new = rebuilt.join(stored.select("event_date").distinct(), "event_date", "left_semi").select(
+        *keys, F.lit(1).cast("long").alias("rebuilt_rows"), *[F.col(m).alias(f"new_{m}") for m in MART_MEASURES]
+    )
+    days = new.select("event_date").distinct().withColumn("has_events", F.lit(True))
+    zero = F.lit(0).cast("long")
+    value = lambda name: F.coalesce(F.col(name), zero)
+    return (
+        old.join(new, keys, "full")
+        .join(days, "event_date", "left")
+        .select(
+            *keys,
+            value("stored_rows").alias("stored_rows"),
+            value("rebuilt_rows").alias("rebuilt_rows"),
+            *[F.when(F.col("has_events"), value(f"old_{m}") - value(f"new_{m}")).alias(f"{m}_diff") for m in MART_MEASURES],
+        )
+    )
+
+
 def build_daily_mart(
     feed: DataFrame,
     messages: DataFrame,

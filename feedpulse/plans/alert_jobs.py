@@ -105,6 +105,14 @@ def alert_summary_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.alert_summary_by_day(alert_history(spark, data_dir))
 
 
+def alert_noise_by_hour(
+    spark: SparkSession, data_dir: str, n: int = DETECTOR_WINDOW, a: float = IQR_MULTIPLIER
+) -> DataFrame:
+    """How often each metric alerts at each hour of the day, next to how wide its band is."""
+    judged = detector.judge_series(_long(spark, data_dir), n=n, a=a, centred=False)
+    return detector.alert_noise_by_hour(judged)
+
+
 def _lookback_judged(
     spark: SparkSession,
     data_dir: str,

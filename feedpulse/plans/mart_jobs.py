@@ -7,13 +7,13 @@ DataFrame. Jobs that store the mart take the store's path (a Parquet table parti
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import PEER_SKETCH_LG_K
-from feedpulse.functions.time import parse_as_of
+from feedpulse.defaults import MART_LOAD_AS_OF, PEER_SKETCH_LG_K
+from feedpulse.functions.time import day_start, parse_as_of
 from feedpulse.operators import feed as feed_ops
 from feedpulse.operators import mart as mart_ops
 from feedpulse.operators import messages as message_ops
@@ -24,6 +24,7 @@ from feedpulse.sources.mart_store import (
     create_mart_table,
     overwrite_mart_days,
     read_mart,
+    replace_mart_days,
 )
 
 
@@ -123,6 +124,16 @@ def mart_rows(
     )
 
 
+def _whole_days(start: str | datetime | None, end: str | datetime | None) -> tuple[datetime | None, datetime | None]:
+    """The bounds of a range that replaces stored days, which must be midnights: a part of a
+    day would replace all of it."""
+    bounds = _when(start), _when(end)
+    for moment in bounds:
+        if moment is not None and moment != day_start(moment.date()):
+            raise ValueError(f"the mart is stored by whole days, but {moment} is not midnight")
+    return bounds
+
+
 def _build_and_store(
     spark: SparkSession,
     data_dir: str,
@@ -131,17 +142,13 @@ def _build_and_store(
     start: str | datetime | None,
     end: str | datetime | None,
 ) -> DataFrame:
+    lo, hi = _whole_days(start, end)
     path = mart_path or work_dir(spark, "mart")
-    rows = mart_rows(spark, data_dir, how, start, end)
-    overwrite_mart_days(spark, rows, path)
+    first = lo.date() if lo else date.min
+    last = (hi - timedelta(days=1)).date() if hi else date.max
+    replace_mart_days(spark, mart_rows(spark, data_dir, how, lo, hi), path, first, last)
     stored = read_mart(spark, path)
-    lo, hi = _when(start), _when(end)
-    if lo is not None:
-        stored = stored.where(F.col("event_date") >= F.lit(lo.date().isoformat()).cast("date"))
-    if hi is not None:
-        last_day = (hi - timedelta(microseconds=1)).date()
-        stored = stored.where(F.col("event_date") <= F.lit(last_day.isoformat()).cast("date"))
-    return stored
+    return stored.where(F.col("event_date").between(*[F.lit(d.isoformat()).cast("date") for d in (first, last)]))
 
 
 def daily_mart(
@@ -172,15 +179,37 @@ def daily_mart_approx_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_rows(spark, data_dir, approximate_peers=True)
 
 
-def mart_upsert(spark: SparkSession, data_dir: str, mart_path: str) -> DataFrame:
-    """Rebuild every day with events into the mart store at ``mart_path``: those days'
-    partitions are replaced whole, all other stored days stay exactly as they were.
-    Returns the whole store after the job."""
+def mart_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    mart_path: str,
+    start: str | datetime | None = None,
+    end: str | datetime | None = None,
+) -> DataFrame:
+    """Rebuild every day with events in ``[start, end)`` (all days when unset) into the mart
+    store at ``mart_path``: those days' partitions are replaced whole, all other stored days
+    stay exactly as they were. Returns the whole store after the job."""
+    lo, hi = _whole_days(start, end)
     create_mart_table(spark, mart_path)
-    overwrite_mart_days(spark, mart_rows(spark, data_dir), mart_path)
+    overwrite_mart_days(spark, mart_rows(spark, data_dir, start=lo, end=hi), mart_path)
     return read_mart(spark, mart_path)
 
 
+def mart_daily_load(
+    spark: SparkSession, data_dir: str, mart_path: str, as_of: str | datetime = MART_LOAD_AS_OF
+) -> DataFrame:
+    """The nightly load: make the store hold exactly yesterday's rebuilt rows for yesterday,
+    none if there were no events, and leave every other day alone. Returns the whole store."""
+    today = day_start(parse_as_of(as_of).date())
+    _build_and_store(spark, data_dir, "full", mart_path, today - timedelta(days=1), today)
+    return read_mart(spark, mart_path)
+
+
+def mart_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the stored mart: how far each stored day's totals lie from a fresh rebuild."""
+    return mart_ops.rebuild_diff(inputs.stored_mart(spark, data_dir), mart_rows(spark, data_dir))
+
+
 def mart_append_load(spark: SparkSession, data_dir: str, mart_path: str) -> DataFrame:
     """Append the rebuilt days to the mart store without replacing anything (the legacy
     loader's behaviour; a day loaded twice holds its rows twice). Returns the whole store."""

@@ -20,14 +20,20 @@ The detector then runs per (poll, metric) series; each series holds at most two
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import BUCKET_MINUTES, DETECTOR_WINDOW, IQR_MULTIPLIER
+from feedpulse.defaults import (
+    BUCKET_MINUTES,
+    DETECTOR_WINDOW,
+    IQR_MULTIPLIER,
+    REPLAY_FIRST_POLL,
+    REPLAY_LAST_POLL,
+)
 from feedpulse.functions.ratios import click_through_rate
-from feedpulse.functions.time import bucket_start, floor_to_bucket, parse_as_of, ts_literal
+from feedpulse.functions.time import bucket_start, parse_as_of, ts_literal
 from feedpulse.operators import buckets as bucket_ops
 from feedpulse.operators import detector
 from feedpulse.operators.feed import is_like, is_view
@@ -38,19 +44,6 @@ def _interval(minutes: int) -> Column:
     return F.expr(f"INTERVAL {minutes} MINUTES")
 
 
-def default_polls(feed: DataFrame, messages: DataFrame, minutes: int = BUCKET_MINUTES):
-    """First and last poll covering the data: the first quarter hour after the earliest event
-    and the first after the latest one."""
-    bounds = (
-        feed.select("time")
-        .unionByName(messages.select("time"))
-        .agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-        .first()
-    )
-    step = timedelta(minutes=minutes)
-    return floor_to_bucket(bounds["lo"], minutes) + step, floor_to_bucket(bounds["hi"], minutes) + step
-
-
 def _visibility(rows: DataFrame, first_poll: datetime, last_poll: datetime, minutes: int) -> DataFrame:
     """Add ``ts`` (bucket), ``p0`` (first poll that sees the row) and keep rows some poll sees."""
     step = _interval(minutes)
@@ -163,17 +156,14 @@ def replay_alerts(
 def alert_replay_as_arrived(
     spark: SparkSession,
     data_dir: str,
-    first_poll: str | datetime | None = None,
-    last_poll: str | datetime | None = None,
+    first_poll: str | datetime = REPLAY_FIRST_POLL,
+    last_poll: str | datetime = REPLAY_LAST_POLL,
     n: int = DETECTOR_WINDOW,
     a: float = IQR_MULTIPLIER,
 ) -> DataFrame:
-    """Replay every 15-minute alert poll over the tables' period, seeing at each poll only the
-    rows that had arrived by then. Polls default to every quarter hour from the first after the
-    earliest event to the first after the latest one."""
+    """Replay every 15-minute alert poll from ``first_poll`` to ``last_poll``, seeing at each
+    only the rows that had arrived by then. The defaults span the archived period, whether or
+    not the tables' rows do: a late row can change a verdict after the last event."""
     feed = inputs.feed(spark, data_dir)
     messages = inputs.messages(spark, data_dir)
-    lo, hi = default_polls(feed, messages) if first_poll is None or last_poll is None else (None, None)
-    first = parse_as_of(first_poll) if first_poll is not None else lo
-    last = parse_as_of(last_poll) if last_poll is not None else hi
-    return replay_alerts(feed, messages, first, last, n, a)
+    return replay_alerts(feed, messages, parse_as_of(first_poll), parse_as_of(last_poll), n, a)

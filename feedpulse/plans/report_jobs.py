@@ -90,21 +90,27 @@ def mart_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.mart_consistency_check(inputs.stored_mart(spark, data_dir))
 
 
+def _rebuild_week(spark: SparkSession, data_dir: str, mart_path: str, as_of: str | datetime) -> None:
+    """Rebuild the report week's days, all that a report shows, into the mart store."""
+    first, last = _week(as_of)
+    mart_upsert(spark, data_dir, mart_path, day_start(first), day_start(last + timedelta(days=1)))
+
+
 def messenger_kpi_card_rebuilt(
     spark: SparkSession,
     data_dir: str,
     mart_path: str,
     as_of: str | datetime = FEED_REPORT_AS_OF,
 ) -> DataFrame:
-    """Rebuild the event days into the mart store at ``mart_path``, then show the messenger
+    """Rebuild the week's event days into the mart store at ``mart_path``, then show the messenger
     card from the store, as the morning run after the mart load does."""
-    mart_upsert(spark, data_dir, mart_path)
+    _rebuild_week(spark, data_dir, mart_path, as_of)
     return _messenger_card(spark, data_dir, read_mart(spark, mart_path), as_of)
 
 
 def _series(spark: SparkSession, data_dir: str, mart_path: str, as_of, rebuild: bool) -> DataFrame:
     if rebuild:
-        mart_upsert(spark, data_dir, mart_path)
+        _rebuild_week(spark, data_dir, mart_path, as_of)
     first, last = _week(as_of)
     totals = reports.daily_messenger_totals(
         read_mart(spark, mart_path).where(reports.in_week("event_date", first, last))

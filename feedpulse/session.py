@@ -7,6 +7,7 @@ tests. :func:`work_dir` names a fresh folder under the cluster's shared checkpoi
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -62,7 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    if sc.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", sc.master):
         root = tempfile.mkdtemp(prefix="feedpulse-")
         spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from feedpulse.defaults import ALLOWED_LATENESS, BUCKET_MINUTES, DETECTOR_WINDOW, IQR_MULTIPLIER
 from feedpulse.functions.ratios import click_through_rate
-from feedpulse.functions.time import bucket_start
+from feedpulse.functions.time import bucket_start, from_micros, ts_literal
 from feedpulse.operators import buckets as bucket_ops
 from feedpulse.operators import detector
 from feedpulse.operators import mart as mart_ops
@@ -177,12 +177,13 @@ def judge_new_buckets(
     before them as history, and write their alerts in a partition for that emission."""
     emitted = read_stream_buckets(spark, folders.output)
     new = emitted.where(F.col("emit_batch") == F.lit(emit_id))
-    first_new = new.agg(F.min("ts").alias("ts")).first()["ts"]
-    if first_new is None:
+    first_micros = new.agg(F.min(F.unix_micros("ts")).alias("ts")).first()["ts"]
+    if first_micros is None:
         return
+    first_new = ts_literal(from_micros(first_micros))
     # A verdict depends on at most n + n//2 earlier rows of the series.
     history = (
-        emitted.where(F.col("ts") < F.lit(first_new))
+        emitted.where(F.col("ts") < first_new)
         .orderBy(F.col("ts").desc())
         .limit(n + n // 2)
     )
@@ -191,7 +192,7 @@ def judge_new_buckets(
     )
     judged = detector.judge_series(series, n=n, a=a, centred=False)
     alerts = detector.with_message(
-        judged.where(F.col("is_alert") & (F.col("ts") >= F.lit(first_new)))
+        judged.where(F.col("is_alert") & (F.col("ts") >= first_new))
     ).select(*detector.ALERT_COLUMNS, "message")
     (
         alerts.withColumn("emit_batch", F.lit(emit_id))

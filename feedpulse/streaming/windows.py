@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import ts_literal
+from feedpulse.functions.time import from_micros, ts_literal
 from feedpulse.sources.mart_store import _exists
 
 # Partition value of windows closed by finish() rather than by a micro-batch.
@@ -86,8 +86,9 @@ class ClosingWindows:
 
     # -- clock ------------------------------------------------------------------------------
 
-    def _clocks(self, where: Column | None = None) -> dict[str, datetime]:
-        """Latest arrival per source over the recorded batches (optionally filtered)."""
+    def _clocks(self, where: Column | None = None) -> dict[str, int]:
+        """Latest arrival per source over the recorded batches (optionally filtered), in
+        microseconds since the epoch like every clock here."""
         path = self._progress_path()
         if not _exists(self.spark, path):
             return {}
@@ -97,17 +98,17 @@ class ClosingWindows:
         rows = progress.groupBy("source").agg(F.max("clock").alias("clock")).collect()
         return {r["source"]: r["clock"] for r in rows if r["clock"] is not None}
 
-    def _clock(self, per_source: dict[str, datetime]) -> datetime | None:
+    def _clock(self, per_source: dict[str, int]) -> int | None:
         """The stream's arrival clock: the slowest source's latest arrival, so no source can
         close a window while another may still deliver rows for it."""
         if any(src not in per_source for src in self.sources):
             return None
         return min(per_source[src] for src in self.sources)
 
-    def _record_clocks(self, batch_id: int, per_source: dict[str, datetime]) -> None:
+    def _record_clocks(self, batch_id: int, per_source: dict[str, int]) -> None:
         rows = [(src, clock, batch_id) for src, clock in per_source.items()] or [(None, None, batch_id)]
         (
-            self.spark.createDataFrame(rows, "source string, clock timestamp, batch_id int")
+            self.spark.createDataFrame(rows, "source string, clock long, batch_id int")
             .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -122,7 +123,7 @@ class ClosingWindows:
             (
                 df.withColumn("wdate", F.to_date("wstart"))
                 .withColumn("batch_id", F.lit(batch_id))
-                .repartition("wdate")
+                .hint("rebalance", "wdate")  # splits a date that is large
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("wdate", "batch_id")
@@ -165,11 +166,11 @@ class ClosingWindows:
         if self.on_emit is not None:
             self.on_emit(emit_id)
 
-    def _start_bound(self, clock: datetime | None) -> datetime | None:
+    def _start_bound(self, clock: int | None) -> datetime | None:
         """Latest window start whose window has closed by ``clock``."""
         if clock is None:
             return None
-        return clock - self.length - self.lateness
+        return from_micros(clock) - self.length - self.lateness
 
     # -- micro-batch ------------------------------------------------------------------------
 
@@ -185,7 +186,7 @@ class ClosingWindows:
             seen = {
                 r["source"]: r["clock"]
                 for r in rows.groupBy(F.col(self.source_column).alias("source"))
-                .agg(F.max("received_at").alias("clock"))
+                .agg(F.max(F.unix_micros("received_at")).alias("clock"))
                 .collect()
                 if r["clock"] is not None
             }

@@ -3,8 +3,10 @@ and a restart, and with a replayed micro-batch."""
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_rows, same_rows
@@ -35,7 +37,17 @@ def _split_by_arrival(spark, src, dst, schema, parts):
     return written
 
 
-def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch):
+@pytest.fixture(params=["UTC", "Europe/Moscow"])
+def driver_zone(request, monkeypatch):
+    """The time zone of the machine that the driver runs on, which results must not depend on."""
+    monkeypatch.setenv("TZ", request.param)
+    time.tzset()
+    yield request.param
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch, driver_zone):
     src = f"{data_root}/sf0.001"
     feed_parts = _split_by_arrival(spark, f"{src}/feed_actions.parquet", f"{scratch}/feed_src", FEED_SCHEMA, 3)
     msg_parts = _split_by_arrival(spark, f"{src}/message_actions.parquet", f"{scratch}/msg_src", MESSAGE_SCHEMA, 3)
