@@ -47,7 +47,7 @@ def driver_zone(request, monkeypatch):
     time.tzset()
 
 
-def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch, driver_zone):
+def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch, driver_zone, monkeypatch):
     src = f"{data_root}/sf0.001"
     feed_parts = _split_by_arrival(spark, f"{src}/feed_actions.parquet", f"{scratch}/feed_src", FEED_SCHEMA, 3)
     msg_parts = _split_by_arrival(spark, f"{src}/message_actions.parquet", f"{scratch}/msg_src", MESSAGE_SCHEMA, 3)
@@ -69,6 +69,8 @@ def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch, driv
     partial = jobs.read_stream_buckets(spark, folders.output).count()
     add(2)
     run(finish=True)  # restart from the checkpoint, then close every bucket
+    monkeypatch.setenv("TZ", "UTC")  # collected timestamps come in the driver's zone
+    time.tzset()
     buckets = jobs.read_stream_buckets(spark, folders.output)
     assert buckets.count() > partial > 0
     assert buckets.groupBy("ts").count().where("count > 1").count() == 0
