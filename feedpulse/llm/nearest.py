@@ -133,21 +133,28 @@ def _hashed(rows: DataFrame, tables, probing: bool) -> DataFrame:
 
 
 def _search(count: int):
+    """Ranks a slice of the index for a block of queries, each among the buckets it visits."""
+
     def search(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         found: list[pd.DataFrame] = []
         if len(queries) and len(index):
-            x, bucket = np.stack(index["vector"]), index["bucket"].to_numpy()
-            length, ids = (x**2).sum(1), index["ids"].to_numpy()
-            for query, vector, visits in zip(queries["query"], queries["vector"], queries["bucket"]):
-                at = np.flatnonzero(np.frombuffer(visits, bool)[bucket])
-                if len(at) > 2 * count:  # rounding can't move a neighbour this far down
-                    at = at[np.argpartition(length[at] - 2 * x[at] @ vector, 2 * count)[: 2 * count]]
-                distance = np.sqrt(((x[at] - vector) ** 2).sum(1))
-                rows = pd.DataFrame({"vec_id": ids[at], "score": distance}).explode("vec_id")
-                rows = rows.sort_values(["score", "vec_id"]).head(count)
-                found.append(rows.assign(query=query))
+            x, bucket, ids = np.stack(index["vector"]), index["bucket"].to_numpy(), index["ids"].to_numpy()
+            length, most = (x**2).sum(1), min(2 * count, len(x))
+            for begin in range(0, len(queries), 64):
+                part = queries.iloc[begin : begin + 64]
+                asked = np.stack(part["vector"])
+                near = length - 2 * asked @ x.T
+                visits = np.array([np.frombuffer(v, bool) for v in part["bucket"]])
+                near[~visits[:, bucket]] = np.inf
+                # Rounding can't move a neighbour out of twice as many as are wanted.
+                at = np.argpartition(near, most - 1, axis=1)[:, :most]
+                row, place = np.nonzero(np.isfinite(np.take_along_axis(near, at, 1)))
+                at = at[row, place]
+                distance = np.sqrt(((x[at] - asked[row]) ** 2).sum(1))
+                found.append(pd.DataFrame({"query": part["query"].to_numpy()[row], "vec_id": ids[at], "score": distance}))
         out = pd.concat(found) if found else pd.DataFrame({"query": [], "vec_id": [], "score": []})
-        return out[["query", "vec_id", "score"]].astype({"query": "int64", "vec_id": "int64", "score": "float64"})
+        out = out.explode("vec_id").astype({"query": "int64", "vec_id": "int64", "score": "float64"})
+        return out.sort_values(["query", "score", "vec_id"]).groupby("query").head(count)
 
     return search
 
