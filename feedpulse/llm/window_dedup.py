@@ -12,7 +12,7 @@ times the corpus. Two passes avoid that:
    The rest are grouped exactly, by 96 bits of hash. The sketch only overestimates, so no
    repeated window is lost; a full sketch costs traffic, never results.
 
-The merged sketch is broadcast; ``MAX_CELL_BITS`` bounds it to 128 MB. Copies inside one batch
+The merged sketch is broadcast; ``MAX_CELL_BITS`` bounds it to 64 MB. Copies inside one batch
 are settled there, so a passage held by a third of the corpus reaches the grouping as one row
 a batch, not one a document.
 
@@ -37,7 +37,7 @@ from feedpulse.llm.words import hash_runs, hash_words, multipliers, split_words
 
 WINDOW_WORDS = 13
 DEPTH = 2  # rows of the sketch
-MAX_CELL_BITS = 29  # at most 2**29 cells a row, one bit each when merged
+MAX_CELL_BITS = 28  # at most 2**28 cells a row, one bit each when merged
 BLOCK_BITS = 22  # cells merged by one group
 FLUSH_WINDOWS = 4_000_000  # windows sketched at a time by a task
 
@@ -149,8 +149,10 @@ def covered_runs(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         new = np.ones(len(h1), bool)
         new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
         first_id = ids[np.flatnonzero(new)][np.cumsum(new) - 1]
-        open_ = ids == first_id  # the others repeat a document of this batch
-        known = _runs(ids[~open_], starts[~open_])
+        open_ = np.flatnonzero(ids == first_id)  # the others repeat a document of this batch
+        known_ = np.flatnonzero(ids != first_id)
+        open_ = open_[np.lexsort((starts[open_], ids[open_]))]  # rows of a document together compress well
+        known = _runs(ids[known_], starts[known_])
         spread = known[0] * np.int64(1_000_003) + known[1]
         nothing = np.zeros(len(known[0]), np.int32)
         return pa.RecordBatch.from_arrays(
