@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.session import work_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one Parquet table per name."""
@@ -15,10 +17,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, so that later steps
-    neither repeat its work nor depend on the executors that did it."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    neither repeat its work nor depend on the executors that did it. The shuffle files behind it
+    go as soon as it is written, not when the JVM next collects garbage."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts(docs: DataFrame) -> DataFrame:
