@@ -6,9 +6,12 @@ action (``share``, ``View``, NULL) still makes a user active. Repeated rows coun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.defaults import UNKNOWN
 from feedpulse.functions.ratios import click_through_rate
 from feedpulse.functions.time import event_date
 
@@ -74,3 +77,63 @@ def daily_active_users(feed: DataFrame) -> DataFrame:
     """Distinct feed users per UTC date, whatever their action. Messenger-only users do not
     count."""
     return daily_feed_kpis(feed).select("date", "dau")
+
+
+def user_retention(feed: DataFrame) -> DataFrame:
+    """Of the users first seen on ``cohort_date``, how many are active ``day_number`` days later.
+
+    One shuffle collects each user's active days, at most one entry a day however active the
+    account is; everything after it is per cohort and day.
+    """
+    days = (
+        feed.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.collect_set(event_date("time")).alias("days"))
+        .select(F.array_min("days").alias("cohort_date"), F.explode("days").alias("day"))
+    )
+    active = days.groupBy("cohort_date", F.date_diff("day", "cohort_date").alias("day_number")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    # The whole cohort is active on its first day.
+    cohort_users = F.max(F.when(F.col("day_number") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_date")
+    )
+    return active.select(
+        "cohort_date",
+        "day_number",
+        cohort_users.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / cohort_users).alias("retention"),
+    )
+
+
+def segment_kpis(feed: DataFrame, latest: date) -> DataFrame:
+    """Users, views, likes and CTR over all rows of ``feed`` (period ``week``) and over its day
+    ``latest`` (``yesterday``), in total and per value of each attribute.
+
+    Rows are summed per user and attributes before they are repeated for each period and
+    dimension, and users are counted in two steps, so no segment's rows meet in one task.
+    """
+    counts = ["views", "likes"]
+    is_latest = event_date("time") == F.lit(latest.isoformat()).cast("date")
+    per_user = feed.groupBy("user_id", *ATTRIBUTES, is_latest.alias("is_latest")).agg(
+        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")
+    )
+    week, both = F.array(F.lit("week")), F.array(F.lit("week"), F.lit("yesterday"))
+    segments = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("dimension_value"))] + [
+        F.struct(
+            F.lit(a).alias("dimension"),
+            F.coalesce(F.col(a).cast("string"), F.lit(UNKNOWN)).alias("dimension_value"),
+        )
+        for a in ATTRIBUTES
+    ]
+    keys = ["period", "dimension", "dimension_value"]
+    return (
+        per_user.withColumn("period", F.explode(F.when(F.col("is_latest"), both).otherwise(week)))
+        .select("period", "user_id", *counts, F.inline(F.array(*segments)))
+        .groupBy(*keys, "user_id")
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .groupBy(*keys)
+        .agg(F.count("user_id").alias("users"), *[F.sum(c).alias(c) for c in counts])
+        .select(*keys, "users", *counts, click_through_rate("likes", "views").alias("ctr"))
+    )

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.defaults import DIMENSIONS, MART_MEASURES, MESSAGE_MEASURES, PEER_SKETCH_LG_K, UNKNOWN
@@ -153,3 +153,21 @@ def build_daily_mart(
         by_user = message_user_day(messages)
     wide = user_day_activity(feed_activity_by_user(feed), by_user, how)
     return sum_by_dimension(user_day_long(wide))
+
+
+def repair_mart(mart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mart's sound rows, and those in conflict.
+
+    Codes written as decimals become integers again and equal rows become one. Rows that still
+    share a key differ in a measure; nothing tells which is right, so all of them are in conflict.
+    """
+    code = F.when(
+        F.col("dimension").isin("age", "gender"),
+        F.regexp_replace("dimension_value", r"\A([0-9]+)\.0+\z", "$1"),
+    ).otherwise(F.col("dimension_value"))
+    key = Window.partitionBy("event_date", "dimension", "dimension_value")
+    rows = mart.withColumn("dimension_value", code).distinct().withColumn("versions", F.count(F.lit(1)).over(key))
+    return (
+        rows.where(F.col("versions") == 1).select(*MART_COLUMNS),
+        rows.where(F.col("versions") > 1).select(*MART_COLUMNS),
+    )

@@ -18,7 +18,7 @@ from feedpulse.operators import buckets as bucket_ops
 from feedpulse.operators import detector
 from feedpulse.plans import inputs
 from feedpulse.session import work_dir
-from feedpulse.sources.results import publish_alert_verdicts, read_alerts
+from feedpulse.sources.results import publish_alert_verdicts, publish_newest_verdicts, read_alerts
 
 OS_KEYS = ("os",)
 
@@ -191,3 +191,19 @@ def publish_alerts(
     path = alerts_path or work_dir(spark, "alerts")
     publish_alert_verdicts(spark, alert_verdicts(spark, data_dir, n, a), path)
     return read_alerts(spark, path)
+
+
+def publish_alert_run(
+    spark: SparkSession,
+    data_dir: str,
+    alerts_path: str,
+    as_of: str | datetime = ALERT_RUN_AS_OF,
+    n: int = DETECTOR_WINDOW,
+    a: float = IQR_MULTIPLIER,
+) -> DataFrame:
+    """The 15-minute alert run, published into the alerts table; repeating a run changes nothing.
+    Returns the whole table."""
+    newest = detector.latest_rows(_lookback_judged(spark, data_dir, as_of, n, a, centred=False))
+    start, end = alert_lookback(parse_as_of(as_of))
+    publish_newest_verdicts(spark, detector.with_message(newest), start, end, alerts_path)
+    return read_alerts(spark, alerts_path)

@@ -18,11 +18,12 @@ from feedpulse.operators import feed as feed_ops
 from feedpulse.operators import mart as mart_ops
 from feedpulse.operators import messages as message_ops
 from feedpulse.plans import inputs
-from feedpulse.session import work_dir
+from feedpulse.session import use_utc, work_dir
 from feedpulse.sources.mart_store import (
     append_mart_rows,
     create_mart_table,
     overwrite_mart_days,
+    quarantine_mart_rows,
     read_mart,
     replace_mart_days,
 )
@@ -216,3 +217,14 @@ def mart_append_load(spark: SparkSession, data_dir: str, mart_path: str) -> Data
     create_mart_table(spark, mart_path)
     append_mart_rows(spark, mart_rows(spark, data_dir), mart_path)
     return read_mart(spark, mart_path)
+
+
+def mart_repair(spark: SparkSession, mart_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Repair the mart store at ``mart_path`` in place: integer codes, no repeated rows. Rows that
+    contradict each other move to the quarantine table, which is written first, so that a run
+    that breaks off loses none. Returns the whole store."""
+    use_utc(spark)
+    sound, conflicting = mart_ops.repair_mart(read_mart(spark, mart_path))
+    quarantine_mart_rows(spark, conflicting, quarantine_path or f"{mart_path.rstrip('/')}-quarantine")
+    replace_mart_days(spark, sound, mart_path, date.min, date.max)
+    return read_mart(spark, mart_path)

@@ -164,3 +164,17 @@ def publish_report_cards(
     path = results_path or work_dir(spark, "report_cards")
     publish_cards(report_cards(spark, data_dir, mart_path, as_of), path)
     return read_report_cards(spark, path)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first active day come back on each later day."""
+    return feed_ops.user_retention(inputs.feed(spark, data_dir))
+
+
+def segment_kpis_by_period(
+    spark: SparkSession, data_dir: str, as_of: str | datetime = FEED_REPORT_AS_OF
+) -> DataFrame:
+    """Feed figures of yesterday and of the past week, in total and per os, gender and age."""
+    first, last = _week(as_of)
+    week = in_time_range("time", day_start(first), day_start(last + timedelta(days=1)))
+    return feed_ops.segment_kpis(inputs.feed(spark, data_dir).where(week), last)

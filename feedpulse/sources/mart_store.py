@@ -87,3 +87,12 @@ def append_mart_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the mart, replacing nothing (a repeated load repeats rows)."""
     create_mart_table(spark, path)
     _by_day(rows).write.mode("append").partitionBy("event_date").parquet(path)
+
+
+def quarantine_mart_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the quarantine table at ``path``; rows that it holds already stay single."""
+    create_mart_table(spark, path)
+    ensure_checkpoint_dir(spark)
+    days = rows.select("event_date").distinct()
+    held = read_mart(spark, path).join(days, "event_date", "left_semi")
+    overwrite_mart_days(spark, rows.unionByName(held).distinct().checkpoint(), path)

@@ -10,10 +10,13 @@ partition is replaced even when no alert is left in it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.time import ts_literal
 from feedpulse.session import ensure_checkpoint_dir
 from feedpulse.sources.mart_store import _exists
 from feedpulse.sources.schemas import ALERTS_SCHEMA, REPORT_CARDS_SCHEMA
@@ -56,6 +59,14 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _verdict_rows(verdicts: DataFrame) -> DataFrame:
+    return verdicts.select(
+        *ALERTS_SCHEMA.fieldNames(),
+        F.col("is_alert").cast("boolean").alias("is_alert"),
+        F.to_date("ts").alias("alert_date"),
+    )
+
+
 def publish_alert_verdicts(spark: SparkSession, verdicts: DataFrame, path: str) -> None:
     """Publish judged buckets into the alerts table at ``path``.
 
@@ -64,11 +75,7 @@ def publish_alert_verdicts(spark: SparkSession, verdicts: DataFrame, path: str)
     on the same days are kept. The rows to write are checkpointed first, because the day
     partitions they were read from are about to be rewritten.
     """
-    new = verdicts.select(
-        *ALERTS_SCHEMA.fieldNames(),
-        F.col("is_alert").cast("boolean").alias("is_alert"),
-        F.to_date("ts").alias("alert_date"),
-    )
+    new = _verdict_rows(verdicts)
     if _exists(spark, path):
         judged = new.select("ts").distinct()
         days = new.select("alert_date").distinct()
@@ -83,6 +90,33 @@ def publish_alert_verdicts(spark: SparkSession, verdicts: DataFrame, path: str)
     _overwrite_partitions(new, path, "alert_date")
 
 
+def publish_newest_verdicts(
+    spark: SparkSession, verdicts: DataFrame, start: datetime, end: datetime, path: str
+) -> None:
+    """Publish one alert run, which read ``[start, end)`` and judged one bucket of each metric.
+
+    Each verdict replaces the stored one of its metric and bucket. A later bucket of the metric
+    before ``end`` is no longer in the series, so its alert is withdrawn: the row stays, as a
+    quiet verdict. All other rows stay as they are. Only the days of the run are rewritten.
+    """
+    new = _verdict_rows(verdicts)
+    if _exists(spark, path):
+        judged = new.select("metric", F.col("ts").alias("judged"))
+        days = [F.lit(t.date().isoformat()).cast("date") for t in (start, end)]
+        gone = F.coalesce((F.col("ts") > F.col("judged")) & (F.col("ts") < ts_literal(end)), F.lit(False))
+        kept = (
+            read_alert_verdicts(spark, path)
+            .where(F.col("alert_date").between(*days))
+            .join(judged, "metric", "left")
+            .where(F.col("judged").isNull() | (F.col("ts") != F.col("judged")))
+            .withColumn("is_alert", F.col("is_alert") & ~gone)
+            .drop("judged")
+        )
+        ensure_checkpoint_dir(spark)
+        new = kept.unionByName(new).checkpoint()
+    _overwrite_partitions(new, path, "alert_date")
+
+
 def read_report_cards(spark: SparkSession, path: str) -> DataFrame:
     """The published report figures: card, report_date, metric, value."""
     return spark.read.schema(_CARDS_TABLE_SCHEMA).parquet(path).select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -292,7 +293,7 @@ def _mart_partials(counted: DataFrame) -> dict[str, DataFrame]:
     return {"feed": feed, "edges": edges}
 
 
-def _mart_finalize(partials: dict[str, DataFrame]) -> DataFrame:
+def _mart_finalize(partials: dict[str, DataFrame], how: str = "full") -> DataFrame:
     feed_by_user = (
         partials["feed"]
         .groupBy(F.to_date("wstart").alias("event_date"), "user_id", "os", "gender", "age")
@@ -301,14 +302,18 @@ def _mart_finalize(partials: dict[str, DataFrame]) -> DataFrame:
     by_user = message_ops.fold_edge_counts(
         message_ops.merge_edge_counts(partials["edges"].drop("wstart"))
     )
-    wide = mart_ops.user_day_activity(feed_by_user, by_user, "full")
+    wide = mart_ops.user_day_activity(feed_by_user, by_user, how)
     return mart_ops.sum_by_dimension(mart_ops.user_day_long(wide))
 
 
 def daily_mart_job(
-    spark: SparkSession, folders: StreamFolders, lateness: timedelta = ALLOWED_LATENESS
+    spark: SparkSession,
+    folders: StreamFolders,
+    lateness: timedelta = ALLOWED_LATENESS,
+    how: str = "full",
 ) -> ClosingWindows:
-    """Closed UTC days of the mart, each written once into its ``event_date`` partition."""
+    """Closed UTC days of the mart, each written once into its ``event_date`` partition.
+    ``how`` matches feed and messages as in the batch mart."""
     return ClosingWindows(
         spark=spark,
         state_dir=folders.state,
@@ -317,7 +322,7 @@ def daily_mart_job(
         length=timedelta(days=1),
         lateness=lateness,
         partials=_mart_partials,
-        finalize=_mart_finalize,
+        finalize=partial(_mart_finalize, how=how),
         input_schema=EVENTS_SCHEMA,
         sources=(FEED_KIND, MESSAGE_KIND),
         output_partition="event_date",
@@ -401,12 +406,23 @@ def stream_daily_mart(
     data_dir: str,
     lateness: timedelta = ALLOWED_LATENESS,
     root: str | None = None,
+    how: str = "full",
 ) -> DataFrame:
     """The daily mart maintained from both event tables read as streams."""
     folders = _folders(spark, "stream-mart", root)
-    job = daily_mart_job(spark, folders, lateness)
+    job = daily_mart_job(spark, folders, lateness, how)
     stream = event_stream(
         spark, table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions")
     )
     run_until_exhausted(job, stream, folders)
     return spark.read.schema(MART_SCHEMA).parquet(folders.output).select(*MART_SCHEMA.fieldNames())
+
+
+def stream_daily_mart_left(
+    spark: SparkSession,
+    data_dir: str,
+    lateness: timedelta = ALLOWED_LATENESS,
+    root: str | None = None,
+) -> DataFrame:
+    """The streamed mart from feed user-days only, sends counted only for users who also received."""
+    return stream_daily_mart(spark, data_dir, lateness, root, how="left")
