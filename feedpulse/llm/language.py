@@ -145,17 +145,23 @@ def held_out() -> Column:
 
 
 def learn_languages(docs: DataFrame, per_language: int = SAMPLE_DOCS) -> LanguageModel | None:
-    """Fit on at most ``per_language`` labelled documents of each language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
-        .select("doc_id", F.col("lang").alias("label"))
+    """Fit on at most ``per_language`` labelled documents of each language.
+
+    A first cut by hash keeps about twice as many, so no task sorts all documents of a language.
+    """
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select(
+        "text", F.col("lang").alias("label"), F.xxhash64("doc_id").alias("place")
+    )
+    counts = known.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    wanted = F.pmod("place", F.lit(1 << 30)) / (1 << 30) < F.lit(2 * per_language) / F.col("n")
+    order = Window.partitionBy("label").orderBy("place", F.xxhash64("text"))
+    rows = (
+        known.join(F.broadcast(counts), "label")  # one row a language
+        .where(wanted)
+        .withColumn("nth", F.row_number().over(order))
+        .where(F.col("nth") <= per_language)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    return fit_model((r["text"], r["label"]) for r in rows.toLocalIterator())
+    return fit_model((r["text"], r["label"]) for r in rows.select("text", "label").toLocalIterator())
 
 
 def predict_language(text: Column, model: LanguageModel | None) -> Column:
