@@ -142,6 +142,18 @@ def alert_history(
     )
 
 
+def alerts_with_previous_bucket(
+    long: DataFrame, n: int = DETECTOR_WINDOW, a: float = IQR_MULTIPLIER
+) -> DataFrame:
+    """The metric and bucket of every alert, and the bucket before it in the metric's series."""
+    judged = judge_series(long, n=n, a=a, centred=False)
+    return (
+        judged.withColumn("previous_ts", F.lag("ts").over(_series(())))
+        .where(F.col("is_alert"))
+        .select("metric", "ts", "previous_ts")
+    )
+
+
 def with_message(alerts: DataFrame) -> DataFrame:
     """Add the human-readable alert text."""
     return alerts.withColumn("message", alert_message("metric", "value", "change"))

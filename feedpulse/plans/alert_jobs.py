@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from feedpulse.defaults import ALERT_RUN_AS_OF, DETECTOR_WINDOW, IQR_MULTIPLIER
 from feedpulse.functions.time import alert_lookback, in_time_range, parse_as_of
 from feedpulse.operators import buckets as bucket_ops
-from feedpulse.operators import detector
+from feedpulse.operators import detector, segments
 from feedpulse.plans import inputs
-from feedpulse.session import work_dir
+from feedpulse.session import ensure_checkpoint_dir, work_dir
 from feedpulse.sources.results import publish_alert_verdicts, publish_newest_verdicts, read_alerts
 
 OS_KEYS = ("os",)
@@ -113,6 +113,15 @@ def alert_noise_by_hour(
     return detector.alert_noise_by_hour(judged)
 
 
+def alert_segment_breakdown(
+    spark: SparkSession, data_dir: str, n: int = DETECTOR_WINDOW, a: float = IQR_MULTIPLIER
+) -> DataFrame:
+    """Who caused each feed anomaly: its metric per os, gender and age, now and a bucket earlier."""
+    ensure_checkpoint_dir(spark)
+    alerts = detector.alerts_with_previous_bucket(_long(spark, data_dir), n=n, a=a).checkpoint()
+    return segments.explain_alerts(inputs.feed(spark, data_dir), alerts)
+
+
 def _lookback_judged(
     spark: SparkSession,
     data_dir: str,
@@ -186,10 +195,10 @@ def publish_alerts(
     n: int = DETECTOR_WINDOW,
     a: float = IQR_MULTIPLIER,
 ) -> DataFrame:
-    """Publish the whole history's verdicts into the alerts table; republishing a bucket
-    replaces its rows. Returns the published alerts."""
+    """Publish the whole history's verdicts into the alerts table, which then holds no other
+    alerts of these metrics. Returns the published alerts."""
     path = alerts_path or work_dir(spark, "alerts")
-    publish_alert_verdicts(spark, alert_verdicts(spark, data_dir, n, a), path)
+    publish_alert_verdicts(spark, alert_verdicts(spark, data_dir, n, a), path, whole_history=True)
     return read_alerts(spark, path)
 
 

@@ -67,26 +67,29 @@ def _verdict_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def publish_alert_verdicts(spark: SparkSession, verdicts: DataFrame, path: str) -> None:
+def publish_alert_verdicts(
+    spark: SparkSession, verdicts: DataFrame, path: str, whole_history: bool = False
+) -> None:
     """Publish judged buckets into the alerts table at ``path``.
 
     ``verdicts`` holds one row per judged (metric, ts) with the alert columns and a boolean
-    ``is_alert``. Stored verdicts of the judged buckets are replaced; verdicts of other buckets
-    on the same days are kept. The rows to write are checkpointed first, because the day
-    partitions they were read from are about to be rewritten.
+    ``is_alert``. Each replaces the stored verdict of its metric and bucket; all others are kept.
+    With ``whole_history`` the verdicts are all that their metrics have: a stored alert of these
+    metrics that is missing from them is withdrawn, and stays as a quiet verdict. The rows to
+    write are checkpointed first, because the day partitions they were read from are about to be
+    rewritten.
     """
-    new = _verdict_rows(verdicts)
+    ensure_checkpoint_dir(spark)
+    new = _verdict_rows(verdicts).checkpoint()
     if _exists(spark, path):
-        judged = new.select("ts").distinct()
-        days = new.select("alert_date").distinct()
-        kept = (
-            read_alert_verdicts(spark, path)
-            .join(days, "alert_date", "left_semi")
-            .join(judged, "ts", "left_anti")
-        )
-        new = kept.unionByName(new)
-        ensure_checkpoint_dir(spark)
-        new = new.checkpoint(eager=True)
+        kept = read_alert_verdicts(spark, path).join(new, ["metric", "ts"], "left_anti")
+        if whole_history:
+            given = new.select("metric", F.lit(True).alias("given")).distinct()
+            withdrawn = F.coalesce("given", F.lit(False))
+            kept = kept.join(given, "metric", "left").withColumn("is_alert", F.col("is_alert") & ~withdrawn).drop("given")
+        else:
+            kept = kept.join(new.select("alert_date").distinct(), "alert_date", "left_semi")
+        new = kept.unionByName(new).checkpoint()
     _overwrite_partitions(new, path, "alert_date")
 
 

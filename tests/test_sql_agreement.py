@@ -30,6 +30,7 @@ DIRTY = [
     "feed_per_bucket",
     "bucket_metrics_by_os",
     "alert_history",
+    "alert_segment_breakdown",
     "daily_feed_kpis",
     "daily_mart",
     "daily_mart_left",

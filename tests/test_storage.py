@@ -65,6 +65,15 @@ def test_republishing_alerts_replaces_judged_buckets(spark, scratch):
     assert got == [("views", t1), ("views", t2)]
 
 
+def test_whole_history_withdraws_alerts_of_vanished_buckets(spark, scratch):
+    t1, t2 = datetime(2025, 11, 3, 10, 0), datetime(2025, 11, 4, 10, 0)
+    publish_alert_verdicts(spark, _verdicts(spark, [("views", t1, True), ("views", t2, True), ("likes", t2, True)]), scratch)
+    for _ in range(2):
+        publish_alert_verdicts(spark, _verdicts(spark, [("views", t1, True)]), scratch, whole_history=True)
+        got = sorted((r.metric, r.ts) for r in read_alerts(spark, scratch).collect())
+        assert got == [("likes", t2), ("views", t1)]
+
+
 def test_republishing_cards_replaces_the_key(spark, scratch):
     cards = spark.createDataFrame(
         [("feed", date(2025, 11, 30), "dau", 10.0), ("feed", date(2025, 11, 30), "ctr_pct", None)],
