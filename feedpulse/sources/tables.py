@@ -78,12 +78,16 @@ def check_schema(stored: T.StructType, declared: T.StructType, source: str) -> b
 def conform(df: DataFrame, schema: T.StructType, source: str = "input") -> DataFrame:
     """Select the declared columns of any DataFrame (Parquet, JDBC, a catalog table), cast to
     the declared types, in declared order. Values that cannot be cast fail the job under ANSI
-    mode."""
+    mode, and so does a fraction in a column of whole numbers."""
     check_schema(df.schema, schema, source)
     cols: list[Column] = []
     for field in schema.fields:
         col = F.col(field.name)
-        if df.schema[field.name].dataType != field.dataType:
+        stored = df.schema[field.name].dataType
+        if isinstance(field.dataType, T.IntegralType) and isinstance(stored, T.FractionalType):
+            fraction = F.raise_error(F.lit(f"{source}: column {field.name} holds a fraction"))
+            col = F.when(col.isNull() | (col % 1 == 0), col.cast(field.dataType)).otherwise(fraction)
+        elif stored != field.dataType:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))
     return df.select(*cols)
@@ -140,8 +144,12 @@ def stream_table(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a Parquet table (a folder that grows by files, or one file) as a stream with a
-    declared schema. Files are taken oldest first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    declared schema, checked against the stored one, so the folder must hold a file already. Files
+    are taken oldest first."""
+    stored = spark.read.parquet(path).schema
+    direct = check_schema(stored, schema, path)
+    reader = spark.readStream.schema(schema if direct else stored).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source_path(spark, path))
+    rows = reader.parquet(stream_source_path(spark, path))
+    return rows if direct else conform(rows, schema, path)

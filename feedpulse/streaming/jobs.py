@@ -33,7 +33,7 @@ from feedpulse.sources.schemas import (
     MESSAGE_SCHEMA,
 )
 from feedpulse.sources.tables import stream_table, table_path
-from feedpulse.streaming.windows import ClosingWindows
+from feedpulse.streaming.windows import ClosingWindows, write_emission
 
 FEED_KIND = "feed"
 MESSAGE_KIND = "message"
@@ -167,8 +167,9 @@ def bucket_metrics_job(
 
 
 def read_stream_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """Closed buckets, with the emission that wrote them."""
     schema = T.StructType(list(BUCKET_METRICS_SCHEMA.fields) + [T.StructField("emit_batch", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).where(F.col("ts").isNotNull())
 
 
 def judge_new_buckets(
@@ -180,6 +181,7 @@ def judge_new_buckets(
     new = emitted.where(F.col("emit_batch") == F.lit(emit_id))
     first_micros = new.agg(F.min(F.unix_micros("ts")).alias("ts")).first()["ts"]
     if first_micros is None:
+        write_emission(spark.createDataFrame([], STREAM_ALERTS_SCHEMA), emit_id, folders.alerts)
         return
     first_new = ts_literal(from_micros(first_micros))
     # A verdict depends on at most n + n//2 earlier rows of the series.
@@ -195,14 +197,7 @@ def judge_new_buckets(
     alerts = detector.with_message(
         judged.where(F.col("is_alert") & (F.col("ts") >= first_new))
     ).select(*detector.ALERT_COLUMNS, "message")
-    (
-        alerts.withColumn("emit_batch", F.lit(emit_id))
-        .repartition("emit_batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("emit_batch")
-        .parquet(folders.alerts)
-    )
+    write_emission(alerts, emit_id, folders.alerts)
 
 
 STREAM_ALERTS_SCHEMA = T.StructType(
@@ -226,7 +221,8 @@ def read_stream_alerts(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         list(STREAM_ALERTS_SCHEMA.fields) + [T.StructField("emit_batch", T.IntegerType())]
     )
-    return spark.read.schema(schema).parquet(path).select(*STREAM_ALERTS_SCHEMA.fieldNames())
+    alerts = spark.read.schema(schema).parquet(path).where(F.col("ts").isNotNull())
+    return alerts.select(*STREAM_ALERTS_SCHEMA.fieldNames())
 
 
 # -- daily feed series -----------------------------------------------------------------------

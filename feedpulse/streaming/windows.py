@@ -10,8 +10,9 @@ Each micro-batch (``foreachBatch``):
 
 1. aggregates its counted rows into partial aggregates that merge by summing, and writes them
    to a state table partitioned by (window date, batch id);
-2. records the latest arrival per source in a progress table, one partition per batch id;
-   the stream's clock is the slowest source's latest arrival;
+2. records the latest arrival per source so far in a progress table, one partition per batch
+   id, of which the next batch reads only the last; the stream's clock is the slowest source's
+   latest arrival;
 3. finalizes the windows whose closing point fell between the previous clock and this one,
    reading only those windows' date partitions of the state table, and writes them to the
    output table in a partition for this batch.
@@ -22,6 +23,12 @@ the source where the last committed batch ended. Partial aggregates keep exact d
 mergeable (they hold one row per window and user), and nothing is ever collected to the
 driver except the arrival clock.
 
+Windows that :meth:`ClosingWindows.finish` closed open again when the stream is started with more
+input, until they close by the clock or by another ``finish``.
+
+Dates of the state table whose windows have all closed are not read again. The job deletes
+nothing: let the storage's own retention rule remove old ``wdate`` folders.
+
 Rows must arrive in order across files: a row stored after its window has closed is not
 counted, which matches the lateness rule whenever files hold consecutive arrivals.
 """
@@ -43,6 +50,28 @@ from feedpulse.sources.mart_store import _exists
 FINAL = -1
 
 
+def _overwrite(rows: DataFrame, partition: str, path: str) -> None:
+    (
+        rows.repartition(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+
+
+def write_emission(rows: DataFrame, emit_id: int, path: str) -> None:
+    """Make ``rows`` all that the table at ``path`` holds of one emission.
+
+    The emission of ``finish`` can be written again with no rows. It always holds one marker row of
+    NULLs, which readers skip: Spark replaces a partition only by writing to it.
+    """
+    if emit_id == FINAL:
+        marker = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]
+        rows = rows.unionByName(rows.sparkSession.range(1).select(*marker))
+    _overwrite(rows.withColumn("emit_batch", F.lit(emit_id)), "emit_batch", path)
+
+
 @dataclass
 class ClosingWindows:
     """Incremental, exactly-once aggregation of windows that are written once closed.
@@ -86,15 +115,13 @@ class ClosingWindows:
 
     # -- clock ------------------------------------------------------------------------------
 
-    def _clocks(self, where: Column | None = None) -> dict[str, int]:
-        """Latest arrival per source over the recorded batches (optionally filtered), in
-        microseconds since the epoch like every clock here."""
-        path = self._progress_path()
+    def _clocks(self, batch_id: int | None = None) -> dict[str, int]:
+        """Latest arrival per source up to a batch, or up to the last one, in microseconds since
+        the epoch like every clock here."""
+        path = self._progress_path() + ("" if batch_id is None else f"/batch_id={batch_id}")
         if not _exists(self.spark, path):
             return {}
-        progress = self.spark.read.parquet(path)
-        if where is not None:
-            progress = progress.where(where)
+        progress = self.spark.read.schema("source string, clock long").parquet(path)
         rows = progress.groupBy("source").agg(F.max("clock").alias("clock")).collect()
         return {r["source"]: r["clock"] for r in rows if r["clock"] is not None}
 
@@ -135,8 +162,13 @@ class ClosingWindows:
         out = {}
         for name, schema in self.partial_schemas.items():
             path = self._partial_path(name)
-            if _exists(self.spark, path):
-                df = self.spark.read.parquet(path)
+            paths = [path]
+            if lo is not None and hi is not None:
+                days = range((hi.date() - lo.date()).days + 1)
+                paths = [f"{path}/wdate={lo.date() + timedelta(days=d)}" for d in days]
+            paths = [p for p in paths if _exists(self.spark, p)]
+            if paths:
+                df = self.spark.read.option("basePath", path).parquet(*paths)
             else:
                 df = self.spark.createDataFrame([], schema).withColumn(
                     "wdate", F.to_date("wstart")
@@ -155,17 +187,20 @@ class ClosingWindows:
     def _emit(self, lo: datetime | None, hi: datetime | None, emit_id: int) -> None:
         rows = self.finalize(self._read_partials(lo, hi))
         if self.output_partition == "emit_batch":
-            rows = rows.withColumn("emit_batch", F.lit(emit_id))
-        (
-            rows.repartition(self.output_partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.output_partition)
-            .parquet(self.output_path)
-        )
+            write_emission(rows, emit_id, self.output_path)
+        else:
+            _overwrite(rows, self.output_partition, self.output_path)
         if self.on_emit is not None:
             self.on_emit(emit_id)
 
+    def _reopen(self) -> None:
+        """Take back the windows that an earlier ``finish`` closed."""
+        if self.output_partition == "emit_batch" and _exists(self.spark, f"{self.output_path}/emit_batch={FINAL}"):
+            nothing = self.finalize(self._read_partials(None, None)).limit(0)
+            write_emission(nothing, FINAL, self.output_path)
+            if self.on_emit is not None:
+                self.on_emit(FINAL)
+
     def _start_bound(self, clock: int | None) -> datetime | None:
         """Latest window start whose window has closed by ``clock``."""
         if clock is None:
@@ -190,11 +225,11 @@ class ClosingWindows:
                 .collect()
                 if r["clock"] is not None
             }
-            before = self._clocks(F.col("batch_id") < batch_id)
-            self._record_clocks(batch_id, seen)
+            before = self._clocks(batch_id - 1)
             now = dict(before)
             for src, clock in seen.items():
                 now[src] = max(clock, before[src]) if src in before else clock
+            self._record_clocks(batch_id, now)
             lo, hi = self._start_bound(self._clock(before)), self._start_bound(self._clock(now))
             if hi is not None and (lo is None or hi > lo):
                 self._emit(lo, hi, batch_id)
@@ -207,6 +242,7 @@ class ClosingWindows:
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the streaming query; returns the ``StreamingQuery``."""
+        self._reopen()
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint
         )

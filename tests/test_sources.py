@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import types as T
 
-from feedpulse.sources import FEED_SCHEMA, MESSAGE_SCHEMA, SchemaMismatch, conform, read_table
+from feedpulse.sources import FEED_SCHEMA, MESSAGE_SCHEMA, SchemaMismatch, conform, read_table, stream_table
 
 
 def test_scan_keeps_every_row_and_declared_types(spark, data_root):
@@ -28,6 +29,20 @@ def test_incompatible_type_fails(spark, scratch):
         read_table(spark, scratch, MESSAGE_SCHEMA)
 
 
+def test_streams_check_the_stored_columns(spark, scratch):
+    spark.createDataFrame([(1, 2)], "user_id long, receiver_id long").write.parquet(scratch)
+    with pytest.raises(SchemaMismatch, match="time"):
+        stream_table(spark, scratch, MESSAGE_SCHEMA)
+
+
+def test_whole_number_columns_take_no_fractions(spark):
+    numbers = lambda *values: spark.createDataFrame([(v,) for v in values], "user_id double")
+    schema = T.StructType([T.StructField("user_id", T.LongType())])
+    assert [r[0] for r in conform(numbers(3.0, None), schema).collect()] == [3, None]
+    with pytest.raises(Exception, match="holds a fraction"):
+        conform(numbers(3.5), schema).collect()
+
+
 def test_conform_casts_compatible_types(spark):
     df = spark.createDataFrame(
         [("2025-11-03 00:00:00", 1, 2, "2025-11-03 00:00:01")],

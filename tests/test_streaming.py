@@ -65,10 +65,12 @@ def test_bucket_stream_resumes_and_matches_batch(spark, data_root, scratch, driv
 
     add(0)
     add(1)
-    run(finish=False)  # stop with two thirds of the input processed
+    run(finish=True)  # the input seems exhausted after two thirds
+    run(finish=False)  # windows closed for that reason open again
     partial = jobs.read_stream_buckets(spark, folders.output).count()
     add(2)
     run(finish=True)  # restart from the checkpoint, then close every bucket
+    run(finish=True)  # without new rows nothing changes
     monkeypatch.setenv("TZ", "UTC")  # collected timestamps come in the driver's zone
     time.tzset()
     buckets = jobs.read_stream_buckets(spark, folders.output)
