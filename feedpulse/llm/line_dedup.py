@@ -10,10 +10,12 @@ in common. Here a line goes only as part of a common block:
    stays, and grows over equal neighbours.
 3. A line held by more documents is boilerplate and is a block of its own, if it has
    ``LEAST_CHARS`` characters.
-4. Shorter repeated lines go only where they lie between deleted ones.
+4. Shorter lines go in runs: where neighbouring lines with ``LEAST_CHARS`` characters in all
+   follow each other in an earlier document too, however many hold them. Single ones go only
+   where they lie between deleted lines.
 
-Defined cases: lines are compared without surrounding white space. Blank lines are never matched
-and stay unless all others go. A null text stays null. Rows without an id stay as they are and
+Defined cases: lines are compared without surrounding white space. Blank lines are passed
+over: they part no block, and stay unless all others go. A null text stays null. Rows without an id stay as they are and
 are no source. Lines repeated within one document stay.
 """
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,29 +37,52 @@ RARE_DOCS = 20
 LEAST_CHARS = 24
 
 
+def short_runs(sizes: list[int]) -> set[tuple[int, int]]:
+    """The least runs of lines (begin, end) with ``LEAST_CHARS`` characters that begin or end with
+    a shorter line. Every such line of a common block that is long enough lies in one of them."""
+    runs = set()
+    for i, size in enumerate(sizes):
+        if size < LEAST_CHARS:
+            for step in (1, -1):
+                end, total = i, 0
+                while 0 <= end < len(sizes) and total < LEAST_CHARS:
+                    total += sizes[end]
+                    end += step
+                if total >= LEAST_CHARS:
+                    runs.add((i, end) if step > 0 else (end + 1, i + 1))
+    return runs
+
+
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct line of each document: its hash ``line``, its places ``at``, and whether it
-    is ``long`` enough to stand for itself."""
-    names = ["line", "doc_id", "key", "at", "long"]
+    is ``long`` enough to stand for itself. Runs of short lines have rows of their own, with
+    their number of lines in ``size``. Places count the lines that are not blank."""
+    names = ["line", "doc_id", "key", "at", "long", "size"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             ids, keys = batch.column("doc_id").to_pylist(), batch.column("key").to_pylist()
             for doc_id, key, text in zip(ids, keys, batch.column("text")):
-                places: dict[bytes, list[int]] = defaultdict(list)
-                for i, line in enumerate((text.as_py() or "").split("\n")):
-                    if line := line.strip():
-                        places[line.encode("utf-8", "replace")].append(i)
-                columns[0] += hash_words(list(places)).view("int64").tolist()
+                lines = [line for line in map(str.strip, (text.as_py() or "").split("\n")) if line]
+                hashes = hash_words([line.encode("utf-8", "replace") for line in lines])
+                runs = sorted(short_runs([len(line) for line in lines]))
+                joined = hash_words([hashes[begin:end].tobytes() for begin, end in runs])
+                places: dict[tuple, list[int]] = defaultdict(list)
+                for i, (value, line) in enumerate(zip(hashes.view("int64").tolist(), lines)):
+                    places[value, len(line) >= LEAST_CHARS, 1].append(i)
+                for value, (begin, end) in zip(joined.view("int64").tolist(), runs):
+                    places[value, False, end - begin].append(begin)
+                columns[0] += [value for value, _, _ in places]
                 columns[1] += [doc_id] * len(places)
                 columns[2] += [key] * len(places)
                 columns[3] += places.values()
-                columns[4] += [len(line) >= LEAST_CHARS for line in places]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.bool_()]
+                columns[4] += [long for _, long, _ in places]
+                columns[5] += [size for _, _, size in places]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.bool_(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-    return docs.mapInArrow(split, "line long, doc_id long, key long, at array<int>, long boolean")
+    return docs.mapInArrow(split, "line long, doc_id long, key long, at array<int>, long boolean, size int")
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -96,8 +122,11 @@ def deleted_lines(shared: list[dict]) -> list[int]:
     gone: set[int] = set()
     sources: dict[tuple, list] = defaultdict(list)
     short: set[int] = set()
+    runs: list[range] = []
     for line in shared:
-        if not line["long"]:
+        if line["size"] > 1:
+            runs += [range(i, i + line["size"]) for i in line["at"]]
+        elif not line["long"]:
             short.update(line["at"])
         elif line["common"]:
             gone.update(line["at"])
@@ -105,6 +134,9 @@ def deleted_lines(shared: list[dict]) -> list[int]:
             sources[line["source"]["doc_id"], line["source"]["key"]].append((line["at"], line["source"]["at"]))
     for lines in sources.values():
         gone |= align(lines)
+    # A run has at most one long line. If that stays, so do the short ones next to it.
+    whole = short | gone
+    gone.update(i for lines in runs if whole.issuperset(lines) for i in lines)
     run: list[int] = []
     for i in sorted(short - gone):
         run = [*run, i] if run and run[-1] == i - 1 else [i]
@@ -118,8 +150,8 @@ def deleted_lines(shared: list[dict]) -> list[int]:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` and ``gone``, the numbers of the lines to delete, for each document
-    that loses any."""
+    """``doc_id``, ``key`` and ``gone``, the places of the lines to delete among those that are
+    not blank, for each document that loses any."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text_key(docs).alias("key"), "text")
     lines = stored(distinct_lines(docs), "lines")
     first = F.min(F.struct("doc_id", "key", "at")).alias("source")
@@ -130,7 +162,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def gone(rows: pa.Array) -> pa.Array:
         return pa.array([deleted_lines(row.as_py()) for row in rows], pa.list_(pa.int32()))
 
-    line = F.struct("at", "long", (F.col("docs") > RARE_DOCS).alias("common"), "source")
+    line = F.struct("at", "long", "size", (F.col("docs") > RARE_DOCS).alias("common"), "source")
     found = shared.groupBy("doc_id", "key").agg(F.collect_list(line).alias("shared"))
     return found.select("doc_id", "key", gone("shared").alias("gone")).where(F.size("gone") > 0)
 
@@ -143,7 +175,8 @@ def _without(text: Column, gone: Column) -> Column:
             text = text.as_py()
             if text is not None and places.is_valid:
                 drop = set(places.as_py())
-                left = [line for i, line in enumerate(text.split("\n")) if i not in drop]
+                place = count()
+                left = [line for line in text.split("\n") if not line.strip() or next(place) not in drop]
                 text = "\n".join(left) if any(map(str.strip, left)) else ""
             out.append(text)
         return pa.array(out, pa.string())

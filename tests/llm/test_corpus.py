@@ -104,6 +104,23 @@ def test_line_blocks_of_earlier_documents_go(spark, no_docs):
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def _texts_left(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_blocks_of_short_lines_go(spark, copies):
+    verse = "\n".join(_prose(i, 2) for i in range(200, 208))
+    headed = f"Part one\n\n{_prose(30, 9)}\n\nNotes\n\nPart two\n\n{_prose(31, 9)}\n\nThe end"
+    rows = [(1, verse), (2, headed), (3, f"Notes\n{_prose(32, 9)}\nThe end")]
+    rows += [(10 + i, f"own {i}\n\n{verse}\nlast {i}") for i in range(copies)] + [(50 + i, headed) for i in range(copies)]
+    left = _texts_left(spark, rows)
+    assert [left[i] for i in (1, 2, 3)] == [text for _, text in rows[:3]]
+    for i in range(copies):
+        assert left[10 + i] == f"own {i}\n\nlast {i}" and left[50 + i] == ""
+
+
 def test_masks_find_every_allowed_substitution():
     from itertools import combinations
 
