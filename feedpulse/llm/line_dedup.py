@@ -5,9 +5,9 @@ in common. Here a line goes only as part of a common block:
 
 1. Each line is traced to the document with the smallest id that holds it. This pairs a document
    with its sources, at most one a line, however many others hold the line.
-2. Rare lines, held by at most ``RARE_DOCS`` documents, are aligned with their source by patience
-   diff: of the lines that match one to one, the longest run in the same order on both sides
-   stays, and grows over equal neighbours.
+2. Rare lines, held by at most ``RARE_DOCS`` documents, are aligned with their source: the most
+   lines that match one to one in the same order on both sides go, also where a line occurs
+   more often on one side.
 3. A line held by more documents is boilerplate and is a block of its own, if it has
    ``LEAST_CHARS`` characters.
 4. Shorter lines go in runs: where neighbouring lines with ``LEAST_CHARS`` characters in all
@@ -26,6 +26,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,19 +103,52 @@ def longest_increasing(values: list[int]) -> list[int]:
     return out[::-1]
 
 
+def common_lengths(one: list[int], two: list[int]) -> np.ndarray:
+    """The length of the longest common subsequence of ``one`` and each beginning of ``two``.
+    One integer holds a row of the usual table, as a zero bit wherever the length grows."""
+    where: dict[int, int] = defaultdict(int)
+    for j, line in enumerate(two):
+        where[line] |= 1 << j
+    every = row = (1 << len(two)) - 1
+    for line in one:
+        same = row & where.get(line, 0)
+        row = (row + same | row - same) & every
+    bits = np.frombuffer(row.to_bytes(len(two) // 8 + 1, "little"), np.uint8)
+    return np.cumsum(np.append(0, 1 - np.unpackbits(bits, bitorder="little")[: len(two)].astype(int)))
+
+
+def common_subsequence(one: list[int], two: list[int]) -> list[int]:
+    """Places in ``one`` of a longest common subsequence. Equal ends match; what lies between is
+    halved where the halves have most in common, so memory stays linear."""
+    out = []
+    parts = [(0, len(one), 0, len(two))]
+    while parts:
+        a, b, c, d = parts.pop()
+        while a < b and c < d and one[a] == two[c]:
+            out.append(a)
+            a, c = a + 1, c + 1
+        while a < b and c < d and one[b - 1] == two[d - 1]:
+            b, d = b - 1, d - 1
+            out.append(b)
+        if b - a == 1 and one[a] in two[c:d]:
+            out.append(a)
+        elif b - a > 1 and c < d:
+            middle = (a + b) // 2
+            after = common_lengths(one[middle:b][::-1], two[c:d][::-1])[::-1]
+            cut = c + int(np.argmax(common_lengths(one[a:middle], two[c:d]) + after))
+            parts += [(a, middle, c, cut), (middle, b, cut, d)]
+    return out
+
+
 def align(shared: list[tuple[list[int], list[int]]]) -> set[int]:
-    """Patience diff of a document with one source, from the places of each shared line in
-    both: the document's lines that lie in common blocks."""
-    anchors = sorted(pair for here, there in shared if len(here) == len(there) for pair in zip(here, there))
-    if not anchors:
-        anchors = sorted((here[0], there[0]) for here, there in shared)
-    equal = {(i, j) for here, there in shared for i in here for j in there} if len(shared) < 64 else set(anchors)
-    block = {anchors[k] for k in longest_increasing([j for _, j in anchors])}
-    for step in (1, -1):
-        for i, j in sorted(block, reverse=step < 0):
-            while (i := i + step, j := j + step) in equal and (i, j) not in block:
-                block.add((i, j))
-    return {i for i, _ in block}
+    """The document's lines that match one to one, in the same order, with lines of one source,
+    from the places of each shared line in both."""
+    if all(len(here) == len(there) == 1 for here, there in shared):
+        pairs = sorted((here[0], there[0]) for here, there in shared)
+        return {pairs[k][0] for k in longest_increasing([j for _, j in pairs])}
+    one = sorted((i, line) for line, (here, _) in enumerate(shared) for i in here)
+    two = sorted((j, line) for line, (_, there) in enumerate(shared) for j in there)
+    return {one[k][0] for k in common_subsequence([line for _, line in one], [line for _, line in two])}
 
 
 def deleted_lines(shared: list[dict]) -> list[int]:

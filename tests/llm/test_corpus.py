@@ -121,6 +121,27 @@ def test_blocks_of_short_lines_go(spark, copies):
         assert left[10 + i] == f"own {i}\n\nlast {i}" and left[50 + i] == ""
 
 
+@pytest.mark.parametrize("verses", [3, 80])
+def test_refrains_go_with_their_block(spark, verses):
+    refrain, *lines = (_prose(300 + i, 8) for i in range(verses + 1))
+    song = "\n".join(f"{line}\n{refrain}" for line in lines)
+    left = _texts_left(spark, [(1, f"{refrain}\n{_prose(299, 8)}\n{song}"), (2, f"{_prose(298, 8)}\n{song}")])
+    assert left[2] == _prose(298, 8)
+
+
+def test_alignment_is_longest():
+    rng = random.Random(9)
+    for _ in range(300):
+        one, two = (rng.choices(range(rng.randint(1, 9)), k=rng.randint(0, 14)) for _ in range(2))
+        best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
+        for i, x in enumerate(one):
+            for j, y in enumerate(two):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found = line_dedup.common_subsequence(one, two)
+        rest = iter(two)
+        assert len(found) == best[-1][-1] and all(one[i] in rest for i in sorted(found))
+
+
 def test_masks_find_every_allowed_substitution():
     from itertools import combinations
 
