@@ -3,11 +3,11 @@
 Deleting every line seen before would tear holes into documents that merely have a short line
 in common. Here a line goes only as part of a common block:
 
-1. Each line is traced to the document with the smallest id that holds it. This pairs a document
-   with its sources, at most one a line, however many others hold the line.
-2. Rare lines, held by at most ``RARE_DOCS`` documents, are aligned with their source: the most
-   lines that match one to one in the same order on both sides go, also where a line occurs
-   more often on one side.
+1. Each line is traced to the documents that hold it.
+2. Rare lines, held by at most ``RARE_DOCS`` documents, pair a document with every earlier one
+   that holds some of them. The two are aligned: the most lines that match one to one in the same
+   order on both sides go, also where a line occurs more often on one side. A document loses what
+   any of its pairs finds.
 3. A line held by more documents is boilerplate and is a block of its own, if it has
    ``LEAST_CHARS`` characters.
 4. Shorter lines go in runs: where neighbouring lines with ``LEAST_CHARS`` characters in all
@@ -152,22 +152,16 @@ def align(shared: list[tuple[list[int], list[int]]]) -> set[int]:
 
 
 def deleted_lines(shared: list[dict]) -> list[int]:
-    """The lines that a document loses, from its lines that earlier documents hold."""
+    """The lines that a document loses. ``shared`` has the places of those that are ``gone`` for
+    certain, and of the short lines and runs of them that earlier documents hold."""
     gone: set[int] = set()
-    sources: dict[tuple, list] = defaultdict(list)
     short: set[int] = set()
     runs: list[range] = []
-    for line in shared:
-        if line["size"] > 1:
-            runs += [range(i, i + line["size"]) for i in line["at"]]
-        elif not line["long"]:
-            short.update(line["at"])
-        elif line["common"]:
-            gone.update(line["at"])
+    for lines in shared:
+        if lines["size"] > 1:
+            runs += [range(i, i + lines["size"]) for i in lines["at"]]
         else:
-            sources[line["source"]["doc_id"], line["source"]["key"]].append((line["at"], line["source"]["at"]))
-    for lines in sources.values():
-        gone |= align(lines)
+            (gone if lines["gone"] else short).update(lines["at"])
     # A run has at most one long line. If that stays, so do the short ones next to it.
     whole = short | gone
     gone.update(i for lines in runs if whole.issuperset(lines) for i in lines)
@@ -183,21 +177,42 @@ def deleted_lines(shared: list[dict]) -> list[int]:
     return sorted(gone)
 
 
+def aligned_lines(rare: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` and ``at``: the places of the lines that match, for each document and
+    each earlier one that holds some of the same ``rare`` lines."""
+
+    @F.arrow_udf("array<int>")
+    def matched(rows: pa.Array) -> pa.Array:
+        found = [align([(line["here"], line["there"]) for line in row.as_py()]) for row in rows]
+        return pa.array([sorted(places) for places in found], pa.list_(pa.int32()))
+
+    holders = rare.groupBy("line").agg(F.collect_set(F.struct("doc_id", "key", "at")).alias("holders"))
+    earlier = F.filter("holders", lambda there: there["doc_id"] < F.col("here.doc_id"))
+    pairs = holders.select("holders", F.explode("holders").alias("here")).select("here", F.explode(earlier).alias("there"))
+    places = F.struct(F.col("here.at").alias("here"), F.col("there.at").alias("there"))
+    return (
+        pairs.groupBy("here.doc_id", "here.key", F.col("there.doc_id").alias("source"), F.col("there.key").alias("source_key"))
+        .agg(F.collect_list(places).alias("shared"))
+        .select("doc_id", "key", matched("shared").alias("at"))
+    )
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` and ``gone``, the places of the lines to delete among those that are
     not blank, for each document that loses any."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text_key(docs).alias("key"), "text")
     lines = stored(distinct_lines(docs), "lines")
-    first = F.min(F.struct("doc_id", "key", "at")).alias("source")
-    sources = lines.groupBy("line").agg(F.count("*").alias("docs"), first).where("docs > 1")
-    shared = lines.join(sources, "line").where(F.col("doc_id") > F.col("source.doc_id"))
+    held = lines.groupBy("line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = lines.join(held.where("first < last"), "line")
+    rare = F.col("long") & (F.col("docs") <= RARE_DOCS)
 
     @F.arrow_udf("array<int>")
     def gone(rows: pa.Array) -> pa.Array:
         return pa.array([deleted_lines(row.as_py()) for row in rows], pa.list_(pa.int32()))
 
-    line = F.struct("at", "long", "size", (F.col("docs") > RARE_DOCS).alias("common"), "source")
-    found = shared.groupBy("doc_id", "key").agg(F.collect_list(line).alias("shared"))
+    aligned = aligned_lines(shared.where(rare)).select("doc_id", "key", "at", F.lit(1).alias("size"), F.lit(True).alias("gone"))
+    others = shared.where(~rare & (F.col("doc_id") > F.col("first"))).select("doc_id", "key", "at", "size", F.col("long").alias("gone"))
+    found = aligned.unionByName(others).groupBy("doc_id", "key").agg(F.collect_list(F.struct("at", "size", "gone")).alias("shared"))
     return found.select("doc_id", "key", gone("shared").alias("gone")).where(F.size("gone") > 0)
 
 

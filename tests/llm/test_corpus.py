@@ -129,6 +129,13 @@ def test_refrains_go_with_their_block(spark, verses):
     assert left[2] == _prose(298, 8)
 
 
+def test_every_earlier_document_is_a_source(spark):
+    lines = [_prose(400 + i, 8) for i in range(6)]
+    block = "\n".join(lines)
+    left = _texts_left(spark, [(1, "\n".join(lines[::-1])), (2, block), (3, block), (4, f"{_prose(399, 8)}\n{block}")])
+    assert left[3] == "" and left[4] == _prose(399, 8) and len(left[2].split("\n")) == 5
+
+
 def test_alignment_is_longest():
     rng = random.Random(9)
     for _ in range(300):
