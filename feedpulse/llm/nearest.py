@@ -8,7 +8,10 @@ in the order of that chance, until their chances add up to ``SUCCESS``: few buck
 neighbours are close, many where all vectors are far from each other. The candidates of all
 tables are merged and ranked by their exact distance.
 
-The typical d comes from a sample of at most ``SAMPLE`` vectors; every vector is indexed. Buckets
+The typical d comes from a sample of at most ``SAMPLE`` vectors; every vector is indexed. A query
+whose last neighbour lies farther off than that is searched again with its own distance as d, and
+one that found too few in all buckets. Where the tables together would visit more buckets than
+there are, one table is searched whole instead, which is exact. Buckets
 are searched in blocks of bounded size, so a bucket that holds a third of all vectors is split.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite components take no part,
@@ -56,9 +59,18 @@ class HashTables:
         inner = (self.project(vectors, number)[:, :, None] >= self.edges[number]).sum(2)
         return inner @ INTERVALS ** np.arange(PROJECTIONS)
 
-    def probes(self, query: np.ndarray, number: int) -> np.ndarray:
-        """For each bucket, whether the query visits it."""
-        below = (self.edges[number] - self.project(query[None], number)[0][:, None]) / self.reach
+    def probes(self, query: np.ndarray, reach: float) -> np.ndarray:
+        """For each table and bucket, whether the query visits it to find neighbours within
+        ``reach``."""
+        whole = np.zeros((TABLES, INTERVALS**PROJECTIONS), bool)
+        whole[0] = True
+        if math.isinf(reach):
+            return whole
+        visits = np.array([self._visits(query, number, reach) for number in range(TABLES)])
+        return visits if visits.sum() < whole.sum() else whole
+
+    def _visits(self, query: np.ndarray, number: int, reach: float) -> np.ndarray:
+        below = (self.edges[number] - self.project(query[None], number)[0][:, None]) / reach
         below = 0.5 * (1 + _erf(below / math.sqrt(2)).astype(float))
         each = np.diff(np.pad(below, ((0, 0), (1, 1)), constant_values=((0, 0), (0, 1))), axis=1)
         chance = np.ones(1)
@@ -112,9 +124,12 @@ def _hashed(rows: DataFrame, tables, probing: bool) -> DataFrame:
             if not batch.num_rows:
                 continue
             vectors = _matrix(batch.column("vector"))
+            if probing:
+                reaches = batch.column("reach").to_pylist()
+                probes = np.array([tables.value.probes(v, reach) for v, reach in zip(vectors, reaches)])
             for number in range(TABLES):
                 if probing:
-                    visits = np.array([tables.value.probes(v, number) for v in vectors]).reshape(len(vectors), -1, regions)
+                    visits = probes[:, number].reshape(len(vectors), -1, regions)
                     row, region = np.nonzero(visits.any(1))
                     bucket = [visits[i, :, r].tobytes() for i, r in zip(row, region)]
                 else:
@@ -176,22 +191,38 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10) ->
     tables = spark.sparkContext.broadcast(fit_tables(np.stack(sample), math.ceil(count * len(sample) / held)))
 
     asked = vectors.where(is_query)
-    queries = stored(asked.groupBy("vector").agg(F.min("vec_id").alias("query")), "distinct-queries")
+
+    @F.arrow_udf("double")
+    def reach(vectors: pa.Array) -> pa.Array:
+        """How far a query's first search finds neighbours: without end, if it visits all buckets."""
+        near = tables.value.reach
+        return pa.array([math.inf if tables.value.probes(v, near)[0].all() else near for v in _matrix(vectors)], pa.float64())
+
+    queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query")).withColumn("reach", reach("vector"))
+    queries = stored(queries, "distinct-queries")
     slices = math.ceil(held / SLICE_VECTORS)
-    blocks = math.ceil(max(queries.count(), 1) / BLOCK_QUERIES)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     one_of = lambda n: F.pmod(F.xxhash64("vector"), F.lit(n)).cast("int")
-    index = _hashed(distinct, tables, False).withColumn("slice", one_of(slices)).withColumn("block", every(blocks))
-    probes = _hashed(queries, tables, True).withColumn("block", one_of(blocks)).withColumn("slice", every(slices))
     keys = ["tbl", "region", "slice", "block"]
-    found = (
-        probes.groupBy(*keys)
-        .cogroup(index.groupBy(*keys))
-        .applyInPandas(_search(count + 1), "query long, vec_id long, score double")
-        .distinct()  # tables find the same neighbours
-    )
-    best = Window.partitionBy("query").orderBy("score", "vec_id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
+
+    def searched(queries: DataFrame) -> DataFrame:
+        blocks = math.ceil(max(queries.count(), 1) / BLOCK_QUERIES)
+        index = _hashed(distinct, tables, False).withColumn("slice", one_of(slices)).withColumn("block", every(blocks))
+        probes = _hashed(queries, tables, True).withColumn("block", one_of(blocks)).withColumn("slice", every(slices))
+        found = probes.groupBy(*keys).cogroup(index.groupBy(*keys))
+        return found.applyInPandas(_search(count + 1), "query long, vec_id long, score double")
+
+    def nearest(found: DataFrame) -> DataFrame:
+        found = found.groupBy("query", "vec_id").agg(F.min("score").alias("score"))  # tables find the same neighbours
+        best = Window.partitionBy("query").orderBy("score", "vec_id")
+        return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
+
+    found = stored(nearest(searched(queries)), "neighbours")
+    last = found.where(F.col("place") == count + 1).select("query", F.col("score").alias("last"))
+    farther = queries.join(last, "query", "left").where(F.coalesce("last", F.lit(math.inf)) > F.col("reach"))
+    farther = stored(farther.select("vector", "query", F.coalesce("last", F.lit(math.inf)).alias("reach")), "farther-queries")
+    if not farther.isEmpty():
+        found = nearest(found.drop("place").unionByName(searched(farther)))
 
     # Back from distinct query vectors to all queries, each without itself.
     same = queries.select("vector", "query").join(asked.withColumnRenamed("vec_id", "query_id"), "vector")

@@ -215,6 +215,23 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [0, 600])
+def test_isolated_vectors_have_all_their_neighbours(spark, crowd):
+    rng = random.Random(6)
+    rows = [(i, [rng.gauss(0, 40) for _ in range(8)]) for i in range(9 if crowd == 0 else 30)]
+    rows += [(100 + i, [rng.gauss(i % 3, 0.01) for _ in range(8)]) for i in range(crowd)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found: dict[int, set] = {i: set() for i in range(9)}
+    for r in nearest.nearest_neighbours(vectors, F.col("vec_id") < 9).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    hits = 0
+    for query, near in found.items():
+        others = sorted((sum((x - y) ** 2 for x, y in zip(v, rows[query][1])), i) for i, v in rows if i != query)
+        assert len(near) == min(10, len(others))
+        hits += len({i for _, i in others[:10]} & near)
+    assert hits >= 0.9 * sum(map(len, found.values()))
+
+
 def test_classifiers_on_held_out_documents(spark, data_root, docs):
     folder = f"{data_root}/sf0.01"
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
