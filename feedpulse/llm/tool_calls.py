@@ -16,7 +16,8 @@ Defined cases, by ``status``:
 * ``unanswered``: a valid call without a result;
 * ``orphan``: a result without a call. It keeps its own turn.
 
-Where an identifier is used by several calls of a conversation, results belong to the first.
+Where an identifier is used by several calls of a conversation, results belong to the first,
+and the others have none.
 Rows without a conversation or identifier link with nothing. Null texts become JSON nulls.
 """
 
@@ -102,11 +103,11 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     )
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
     results = base.where(is_result).select("conv_id", "turn", F.col("tool_call_id").alias("call_id"), "role", "text")
-    answered = results.select(*keys).distinct().withColumn("answered", F.lit(True))
     first = calls.groupBy(*keys).agg(F.min(F.struct("turn", "place")).alias("call"))
+    answered = results.select(*keys).distinct().join(first, keys)
 
     checked = calls.join(answered, keys, "left").withColumn("checked", _checked_calls(tools)("call_id", "name", "arguments"))
-    call_status = F.when(~F.col("checked.valid"), "invalid").when(F.col("answered"), "ok").otherwise("unanswered")
+    call_status = F.when(~F.col("checked.valid"), "invalid").when(F.struct("turn", "place").eqNullSafe(F.col("call")), "ok").otherwise("unanswered")
     call_rows = checked.select(
         "conv_id", at(F.col("turn"), F.col("place"), 0).alias("at"), "turn", "call_id",
         call_status.alias("status"), F.col("checked.json").alias("json"),

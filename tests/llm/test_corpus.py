@@ -267,6 +267,14 @@ def test_tool_calls_are_linked_and_checked(spark):
     assert found.collect()[1]["json"] == '{"arguments":{"x":2,"y":1},"id":"a","name":"add","type":"call"}'
 
 
+def test_only_the_first_call_of_an_identifier_is_answered(spark):
+    schema = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    call = ("a", "add", "{}")  # made up for the test, as are the turns
+    rows = [(1, 1, "assistant", None, [call, call], None), (1, 2, "tool", "3", None, "a"), (1, 3, "assistant", None, [call], None)]
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), {"add": {}}).where("call_id = 'a'").orderBy("at")
+    assert [(r["turn"], r["status"]) for r in found.collect()] == [(1, "ok"), (2, "ok"), (1, "unanswered"), (3, "unanswered")]
+
+
 def test_pipeline_keeps_its_columns(spark, docs, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, f"{data_root}/sf0.001")
