@@ -14,11 +14,15 @@ def turn_order():
     return F.coalesce(F.col("turn").cast("long"), F.lit(NULLS_FIRST))
 
 
+def turn_block():
+    """The block of a row's ``at``."""
+    return F.floor(F.col("at") / BLOCK_TURNS)
+
+
 def turn_blocks(rows: DataFrame, fields: list[str]) -> DataFrame:
     """``conv_id``, ``block`` and ``turns``, an array of structs of ``fields``, sorted by them.
 
     ``rows`` has ``at``, its :func:`turn_order`, which must be the first field. Blocks hold the
     turns of ``BLOCK_TURNS`` successive numbers, and their own numbers ascend with time."""
-    block = F.floor(F.col("at") / BLOCK_TURNS)
     turns = F.sort_array(F.collect_list(F.struct(*fields))).alias("turns")
-    return rows.groupBy("conv_id", block.alias("block")).agg(turns)
+    return rows.groupBy("conv_id", turn_block().alias("block")).agg(turns)
