@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ from feedpulse.sources.schemas import (
     MESSAGE_SCHEMA,
 )
 from feedpulse.sources.tables import stream_table, table_path
-from feedpulse.streaming.windows import ClosingWindows, write_emission
+from feedpulse.streaming.windows import FINAL, KEEP, ClosingWindows, SlottedTable, write_emission
 
 FEED_KIND = "feed"
 MESSAGE_KIND = "message"
@@ -146,9 +146,11 @@ def bucket_metrics_job(
     with_alerts: bool = False,
     n: int = DETECTOR_WINDOW,
     a: float = IQR_MULTIPLIER,
+    keep: timedelta = KEEP,
 ) -> ClosingWindows:
     """Closed 15-minute buckets with the five alert metrics; with ``with_alerts`` each newly
-    closed bucket is also judged against the buckets before it and its alerts written once."""
+    closed or amended bucket is also judged against the buckets before it. Buckets can be amended
+    for ``keep`` after they closed."""
     job = ClosingWindows(
         spark=spark,
         state_dir=folders.state,
@@ -160,44 +162,57 @@ def bucket_metrics_job(
         finalize=_bucket_finalize,
         input_schema=EVENTS_SCHEMA,
         sources=(FEED_KIND, MESSAGE_KIND),
+        keep=keep,
     )
     if with_alerts:
-        job.on_emit = lambda emit_id: judge_new_buckets(spark, folders, emit_id, n, a)
+        buckets_kept = job.keep // job.length + n + n // 2 + 1
+        job.on_emit = lambda emit_id: judge_new_buckets(spark, folders, emit_id, n, a, buckets_kept)
     return job
 
 
+def _newest(emitted: DataFrame, *keys: str) -> DataFrame:
+    """The last emission's row for each key: amended windows are written again."""
+    order = Window.partitionBy(*keys).orderBy(F.col("emit_batch").desc())
+    return emitted.where(F.col("ts").isNotNull()).withColumn("_order", F.row_number().over(order)).where("_order = 1").drop("_order")
+
+
 def read_stream_buckets(spark: SparkSession, path: str) -> DataFrame:
-    """Closed buckets, with the emission that wrote them."""
+    """Closed buckets, each with the emission that wrote it last."""
     schema = T.StructType(list(BUCKET_METRICS_SCHEMA.fields) + [T.StructField("emit_batch", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).where(F.col("ts").isNotNull())
+    return _newest(spark.read.schema(schema).parquet(path), "ts")
 
 
 def judge_new_buckets(
-    spark: SparkSession, folders: StreamFolders, emit_id: int, n: int, a: float
+    spark: SparkSession, folders: StreamFolders, emit_id: int, n: int, a: float, buckets_kept: int
 ) -> None:
-    """Judge the buckets of one emission with the trailing band, using the buckets emitted
-    before them as history, and write their alerts in a partition for that emission."""
-    emitted = read_stream_buckets(spark, folders.output)
-    new = emitted.where(F.col("emit_batch") == F.lit(emit_id))
-    first_micros = new.agg(F.min(F.unix_micros("ts")).alias("ts")).first()["ts"]
-    if first_micros is None:
-        write_emission(spark.createDataFrame([], STREAM_ALERTS_SCHEMA), emit_id, folders.alerts)
+    """Judge the buckets of one emission, and those after them, with the trailing band.
+
+    The series before the emission comes from a small table of its newest buckets: all that can
+    still be amended, and the ``n + n // 2`` before them that a verdict depends on. An amended
+    bucket changes verdicts up to as many buckets later, so everything from the first new bucket
+    on is judged again. Verdicts are written whether they alert or not: one may withdraw an alert.
+    """
+    emitted = T.StructType([*BUCKET_METRICS_SCHEMA, T.StructField("emit_batch", T.IntegerType())])
+    new = spark.read.schema(emitted).parquet(folders.output)
+    new = new.where((F.col("emit_batch") == emit_id) & F.col("ts").isNotNull()).select(*bucket_ops.BUCKET_COLUMNS)
+    first = new.agg(F.min(F.unix_micros("ts")).alias("ts")).first()["ts"]
+    if first is None:
+        write_emission(spark.createDataFrame([], STREAM_VERDICTS_SCHEMA), emit_id, folders.alerts)
         return
-    first_new = ts_literal(from_micros(first_micros))
-    # A verdict depends on at most n + n//2 earlier rows of the series.
-    history = (
-        emitted.where(F.col("ts") < first_new)
-        .orderBy(F.col("ts").desc())
-        .limit(n + n // 2)
-    )
-    series = bucket_ops.metrics_to_long(
-        history.unionByName(new).select(*bucket_ops.BUCKET_COLUMNS)
-    )
-    judged = detector.judge_series(series, n=n, a=a, centred=False)
-    alerts = detector.with_message(
-        judged.where(F.col("is_alert") & (F.col("ts") >= first_new))
-    ).select(*detector.ALERT_COLUMNS, "message")
-    write_emission(alerts, emit_id, folders.alerts)
+
+    # The last two versions of the newest buckets are stored; a replayed emission goes back by one.
+    versions = SlottedTable(spark, f"{folders.state}/series", T.StructType([*BUCKET_METRICS_SCHEMA, T.StructField("as_of", T.IntegerType())]), 2)
+    known = versions.read(0, 2**31 - 1).select("stamp", "as_of").distinct().collect()
+    version = max((row["stamp"] for row in known if emit_id == FINAL or row["as_of"] < emit_id), default=-1)
+    before = versions.read(version, version).select(*bucket_ops.BUCKET_COLUMNS)
+    series = before.join(new, "ts", "left_anti").select(*bucket_ops.BUCKET_COLUMNS).unionByName(new)
+    if emit_id != FINAL:
+        newest = series.orderBy(F.col("ts").desc()).limit(buckets_kept)
+        versions.write(newest.withColumn("as_of", F.lit(emit_id)), version + 1)
+
+    judged = detector.judge_series(bucket_ops.metrics_to_long(series), n=n, a=a, centred=False)
+    verdicts = detector.with_message(judged.where(F.col("ts") >= ts_literal(from_micros(first))))
+    write_emission(verdicts.select(*STREAM_VERDICTS_SCHEMA.fieldNames()), emit_id, folders.alerts)
 
 
 STREAM_ALERTS_SCHEMA = T.StructType(
@@ -212,17 +227,16 @@ STREAM_ALERTS_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+STREAM_VERDICTS_SCHEMA = T.StructType([*STREAM_ALERTS_SCHEMA, T.StructField("is_alert", T.BooleanType())])
 
 
 def read_stream_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Alerts written by the streaming alert job, one row per alerting (metric, bucket)."""
+    """Alerts by the last verdict on each (metric, bucket), one row each."""
     if not _exists(spark, path):
         return spark.createDataFrame([], STREAM_ALERTS_SCHEMA)
-    schema = T.StructType(
-        list(STREAM_ALERTS_SCHEMA.fields) + [T.StructField("emit_batch", T.IntegerType())]
-    )
-    alerts = spark.read.schema(schema).parquet(path).where(F.col("ts").isNotNull())
-    return alerts.select(*STREAM_ALERTS_SCHEMA.fieldNames())
+    schema = T.StructType([*STREAM_VERDICTS_SCHEMA, T.StructField("emit_batch", T.IntegerType())])
+    verdicts = _newest(spark.read.schema(schema).parquet(path), "metric", "ts")
+    return verdicts.where("is_alert").select(*STREAM_ALERTS_SCHEMA.fieldNames())
 
 
 # -- daily feed series -----------------------------------------------------------------------

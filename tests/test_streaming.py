@@ -4,15 +4,19 @@ and a restart, and with a replayed micro-batch."""
 from __future__ import annotations
 
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import feed_df
 from compare import duckdb_rows, same_rows
 from feedpulse.operators.buckets import BUCKET_COLUMNS
+from feedpulse.session import work_dir
 from feedpulse.sources import FEED_SCHEMA, MESSAGE_SCHEMA, read_table
-from feedpulse.streaming import jobs
+from feedpulse.sources.mart_store import _exists
+from feedpulse.streaming import jobs, windows
 
 SQL = Path(jobs.__file__).parent / "sql"
 
@@ -102,3 +106,73 @@ def test_replayed_batch_adds_nothing(spark, data_root, scratch):
     job.finish()
     twice = sorted(map(tuple, spark.read.parquet(folders.output).collect()))
     assert once == twice and len(once) > 0
+
+
+@pytest.fixture(scope="module")
+def collectors(spark, data_root):
+    """Three days of events as two collectors deliver them: a file for every 18 hours of arrivals
+    from each, the second collector two files behind. Returns the folder of the single files, and
+    one with whole tables."""
+    root = work_dir(spark, "collectors")
+    order = [(0, 0), (0, 1), (1, 0), (0, 2), (1, 1), (0, 3), (1, 2), (1, 3)]
+    begin = F.timestamp_seconds(F.unix_seconds(F.lit("2025-11-05 00:00:00").cast("timestamp")))
+    for name, schema in (("feed_actions", FEED_SCHEMA), ("message_actions", MESSAGE_SCHEMA)):
+        hours = (F.unix_seconds("received_at") - F.unix_seconds(begin)) / 3600
+        rows = read_table(spark, f"{data_root}/sf0.001/{name}.parquet", schema).where(hours.between(0, 71.9) & (F.col("time") >= begin))
+        rows = rows.withColumn("part", F.floor(hours / 18)).withColumn("collector", F.pmod(F.hash("time", "user_id"), F.lit(2))).cache()
+        for collector, part in order:
+            chosen = rows.where((F.col("part") == part) & (F.col("collector") == collector)).select(*schema.fieldNames())
+            chosen.coalesce(1).write.mode("append").parquet(f"{root}/files/{name}.parquet")
+        rows.select(*schema.fieldNames()).coalesce(1).write.parquet(f"{root}/whole/{name}.parquet")
+        rows.unpersist()
+    spark.createDataFrame([], "event_date date").write.parquet(f"{root}/whole/summarized_metrics.parquet")
+    return f"{root}/files", f"{root}/whole"
+
+
+@pytest.mark.parametrize("name", ["buckets and alerts", "daily_feed_kpis", "daily_mart", "daily_mart_left"])
+def test_overlapping_files_change_nothing(spark, collectors, scratch, monkeypatch, name):
+    monkeypatch.setattr(windows, "MERGE_EVERY", 3)  # state is merged within the test
+    files, whole = collectors
+    folders = jobs.StreamFolders(f"{scratch}/job")
+    make = {
+        "buckets and alerts": lambda: jobs.bucket_metrics_job(spark, folders, with_alerts=True),
+        "daily_feed_kpis": lambda: jobs.daily_feed_kpis_job(spark, folders),
+        "daily_mart": lambda: jobs.daily_mart_job(spark, folders),
+        "daily_mart_left": lambda: jobs.daily_mart_job(spark, folders, how="left"),
+    }[name]
+    feed, messages = f"{files}/feed_actions.parquet", f"{files}/message_actions.parquet"
+    stream = jobs.event_stream(spark, feed, None if name == "daily_feed_kpis" else messages, max_files_per_trigger=1)
+    job = make()
+    jobs.run_until_exhausted(job, stream, folders)
+    assert not _exists(spark, job.missed_path)
+
+    rows = lambda df: sorted(map(str, df.collect()))
+    if name == "buckets and alerts":
+        expected = jobs.stream_bucket_metrics(spark, whole)
+        assert rows(jobs.read_stream_buckets(spark, folders.output).select(*BUCKET_COLUMNS)) == rows(expected)
+        assert rows(jobs.read_stream_alerts(spark, folders.alerts)) == rows(jobs.stream_alerts(spark, whole)) != []
+        _, expected = duckdb_rows((SQL / "stream_alerts.sql").read_text(), whole.removeprefix("file:"))
+        assert same_rows(jobs.read_stream_alerts(spark, folders.alerts).collect(), expected) is None
+    else:
+        expected = getattr(jobs, f"stream_{name}")(spark, whole)
+        assert rows(spark.read.parquet(folders.output).select(*expected.columns)) == rows(expected) != []
+
+
+def test_state_stops_growing_and_late_files_are_kept(spark, scratch, monkeypatch):
+    monkeypatch.setattr(windows, "MERGE_EVERY", 2)
+    folders = jobs.StreamFolders(f"{scratch}/job")
+    job = jobs.daily_feed_kpis_job(spark, folders)
+    job.keep = timedelta(days=1)
+    day = lambda i: datetime(2025, 11, 1) + timedelta(days=i, hours=12)
+
+    def deliver(i, batch_id):
+        feed = feed_df(spark, [(day(i), user, "view", "iOS", 0, 20) for user in range(5)])
+        job.process_batch(feed.withColumn("receiver_id", F.lit(None).cast("long")).withColumn("kind", F.lit("feed")), batch_id)
+        return job._state(batch_id)["feed"].count()
+
+    sizes = [deliver(i, i) for i in range(9)]
+    assert max(sizes[4:]) <= max(sizes[:4]) <= 25
+    deliver(0, 9)  # eight days late
+    assert spark.read.parquet(job.missed_path).count() == 5
+    job.finish()
+    assert {row["dau"] for row in spark.read.parquet(folders.output).collect()} == {5}
