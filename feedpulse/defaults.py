@@ -62,3 +62,18 @@ MART_LOAD_AS_OF = "2025-11-05 16:20:00"
 # First and last poll of the alert backtest: every quarter hour of the archived period.
 REPLAY_FIRST_POLL = "2025-11-03 00:15:00"
 REPLAY_LAST_POLL = "2025-12-01 00:00:00"
+
+# A visit to the feed ends when a user does nothing there for longer than this.
+SESSION_PAUSE_MINUTES = 30
+
+# Minutes after the end of a bucket at which arrivals are counted: an alert run at once, one run
+# later, the lateness that streams allow, and up to three days.
+ARRIVAL_WAITS = (0, 15, 60, 240, 1440, 4320)
+
+# Parameters that the detector is backtested with.
+TUNING_MULTIPLIERS = (2, 3, 4, 5, 6)
+TUNING_WINDOWS = (3, 5, 7, 9)
+
+# The run before MART_REFRESH_AS_OF that refreshed the mart with late events, and that run.
+MART_REFRESH_SINCE = "2025-11-05 16:20:00"
+MART_REFRESH_AS_OF = "2025-11-06 16:20:00"

@@ -21,11 +21,13 @@ such as ``os`` spread independent series over tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import COMPARE_PLACES, DETECTOR_WINDOW, IQR_MULTIPLIER
-from feedpulse.functions.ratios import relative_change
+from feedpulse.defaults import BUCKET_MINUTES, COMPARE_PLACES, DETECTOR_WINDOW, IQR_MULTIPLIER
+from feedpulse.functions.ratios import ratio, relative_change
 from feedpulse.functions.text import alert_message
 
 
@@ -37,9 +39,11 @@ def quartile_fences(
     long: DataFrame,
     keys: tuple[str, ...] = (),
     n: int = DETECTOR_WINDOW,
-    a: float = IQR_MULTIPLIER,
+    a: float | Column = IQR_MULTIPLIER,
 ) -> DataFrame:
-    """Add ``q25, q75, iqr, up_raw, low_raw`` computed from each row's ``n`` predecessors."""
+    """Add ``q25, q75, iqr, up_raw, low_raw`` computed from each row's ``n`` predecessors. ``a`` may
+    be one of the ``keys``, to try several values at once."""
+    a = a if isinstance(a, Column) else F.lit(float(a))
     prior = _series(keys).rowsBetween(-n, -1)
     complete = F.count("value").over(prior) == F.lit(n)
     q25 = F.when(complete, F.percentile("value", 0.25).over(prior))
@@ -47,8 +51,8 @@ def quartile_fences(
     return (
         long.select(*keys, "metric", "ts", "value", q25.alias("q25"), q75.alias("q75"))
         .withColumn("iqr", F.col("q75") - F.col("q25"))
-        .withColumn("up_raw", F.col("q75") + F.lit(float(a)) * F.col("iqr"))
-        .withColumn("low_raw", F.col("q25") - F.lit(float(a)) * F.col("iqr"))
+        .withColumn("up_raw", F.col("q75") + a * F.col("iqr"))
+        .withColumn("low_raw", F.col("q25") - a * F.col("iqr"))
     )
 
 
@@ -200,3 +204,40 @@ def alert_noise_by_hour(judged: DataFrame) -> DataFrame:
             "mean_value", "mean_band_width",
         )
     )
+
+
+def alert_incidents(series: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Runs of successive buckets with alerts, whatever the metric.
+
+    ``series`` has the ``ts`` of every bucket and ``alerts`` the alerts on them. A bucket missing from
+    the series ends no run. All rows are per bucket, so one task can order them."""
+    disturbed = alerts.groupBy("ts").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(spike()).alias("spikes"), F.count_if(drop()).alias("drops"),
+        F.collect_set("metric").alias("metrics"),
+    )
+    order = Window.orderBy("ts")
+    placed = series.select("ts", F.row_number().over(order).alias("place")).join(disturbed, "ts")
+    runs = placed.withColumn("run", F.col("place") - F.row_number().over(order))
+    end = F.timestamp_micros(F.unix_micros(F.max("ts")) + BUCKET_MINUTES * 60_000_000)
+    return runs.groupBy("run").agg(
+        F.min("ts").alias("started_at"), end.alias("ended_at"), F.count(F.lit(1)).alias("buckets"),
+        *(F.sum(c).alias(c) for c in ("alerts", "spikes", "drops")),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("metrics")))), ",").alias("metrics"),
+    ).drop("run")
+
+
+def detector_tuning(long: DataFrame, multipliers: tuple[float, ...], windows: tuple[int, ...]) -> DataFrame:
+    """Alerts of each metric for every multiplier ``a`` and window length ``n`` of the detector."""
+    value, up, low = (F.col(c).isNotNull() for c in ("value", "up", "low"))
+    every = long.withColumn("a", F.explode(F.array(*map(F.lit, multipliers))))
+    tried = []
+    for n in windows:
+        banded = smooth_fences(quartile_fences(every, ("a",), n, F.col("a")), ("a",), n, centred=False)
+        counts = banded.groupBy("metric", "a").agg(
+            F.count_if(value & up & low).alias("buckets"), F.count_if(spike()).alias("spikes"), F.count_if(drop()).alias("drops")
+        )
+        tried.append(counts.withColumn("n", F.lit(n)))
+    alerts = F.col("spikes") + F.col("drops")
+    return reduce(DataFrame.unionByName, tried).select(
+        "metric", F.col("a").cast("int").alias("a"), "n", "buckets", alerts.alias("alerts"), "spikes", "drops", ratio(alerts, "buckets").alias("alert_rate")
+    )

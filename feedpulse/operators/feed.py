@@ -137,3 +137,27 @@ def segment_kpis(feed: DataFrame, latest: date) -> DataFrame:
         .agg(F.count("user_id").alias("users"), *[F.sum(c).alias(c) for c in counts])
         .select(*keys, "users", *counts, click_through_rate("likes", "views").alias("ctr"))
     )
+
+
+def weekly_audience_change(feed: DataFrame) -> DataFrame:
+    """For each date the distinct users of its week (that date and the six before), and how many of
+    them were gained, kept or lost against the week before.
+
+    One shuffle collects each user's active days. A day puts its user into the weeks of seven dates,
+    and into the weeks before of the seven dates after those."""
+    active = F.collect_set(event_date("time")).alias("days")
+    days = feed.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(active).select("user_id", F.explode("days").alias("day"))
+    ahead = days.select("user_id", "day", F.explode(F.sequence(F.lit(0), F.lit(13))).alias("ahead"))
+    seen = ahead.groupBy("user_id", F.date_add("day", F.col("ahead")).alias("date")).agg(
+        F.max(F.col("ahead") < 7).alias("now"), F.max(F.col("ahead") >= 7).alias("before")
+    )
+    now, before = F.col("now"), F.col("before")
+    counts = seen.groupBy("date").agg(
+        F.count_if(now).alias("wau"), F.count_if(now & ~before).alias("gained"),
+        F.count_if(now & before).alias("kept"), F.count_if(before & ~now).alias("lost"),
+    )
+    span = feed.agg(F.min(event_date("time")).alias("first"), F.max(event_date("time")).alias("last")).where(F.col("first").isNotNull())
+    calendar = span.select("first", F.explode(F.sequence("first", "last")).alias("date"))
+    age = F.date_diff("date", "first")
+    known = lambda name, since: F.when(age >= since, F.coalesce(name, F.lit(0))).alias(name)
+    return calendar.join(counts, "date", "left").select("date", known("wau", 6), *(known(c, 13) for c in ("gained", "kept", "lost")))

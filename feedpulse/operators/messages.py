@@ -14,10 +14,13 @@ is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.defaults import PEER_SKETCH_LG_K
+from feedpulse.functions.ratios import percent_of
 from feedpulse.functions.time import event_date
 
 SENT = "sent"
@@ -144,3 +147,21 @@ def approx_distinct_peers(messages: DataFrame, lg_k: int = PEER_SKETCH_LG_K) ->
         .groupBy("user_id", "event_date", "role")
         .agg(_estimated_distinct(F.col("peer"), lg_k).alias("peers"))
     )
+
+
+def messenger_reach(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC date, how many people were in the feed, sent messages and received some, and what
+    share of the day's feed users did. Everyone counts once, however active: each table is first
+    reduced to one row per person and day."""
+    roles = ("dau", "sender", "receiver")
+    mark = lambda rows, user, role: rows.select(
+        event_date("time").alias("date"), F.col(user).alias("person"), *(F.lit(role == r).alias(r) for r in roles)
+    )
+    people = mark(feed, "user_id", "dau").unionByName(mark(messages, "user_id", "sender")).unionByName(mark(messages, "receiver_id", "receiver"))
+    people = people.groupBy("date", "person").agg(*(F.max(r).alias(r) for r in roles))
+    known = F.col("person").isNotNull()  # rows without a person only make their date appear
+    count = lambda *of: F.count_if(reduce(Column.__and__, map(F.col, of), known))
+    return people.groupBy("date").agg(
+        count("dau").alias("dau"), count("sender").alias("senders"), count("receiver").alias("receivers"),
+        count("dau", "sender").alias("dau_senders"), count("dau", "receiver").alias("dau_receivers"),
+    ).select("*", percent_of("dau_senders", "dau").alias("sent_pct"), percent_of("dau_receivers", "dau").alias("received_pct"))

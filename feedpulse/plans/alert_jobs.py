@@ -7,13 +7,20 @@ still open bucket; that range filters the raw timestamps and reaches both Parque
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import ALERT_RUN_AS_OF, DETECTOR_WINDOW, IQR_MULTIPLIER
-from feedpulse.functions.time import alert_lookback, in_time_range, parse_as_of
+from feedpulse.defaults import (
+    ALERT_METRICS,
+    ALERT_RUN_AS_OF,
+    DETECTOR_WINDOW,
+    IQR_MULTIPLIER,
+    TUNING_MULTIPLIERS,
+    TUNING_WINDOWS,
+)
+from feedpulse.functions.time import alert_lookback, in_time_range, parse_as_of, ts_literal
 from feedpulse.operators import buckets as bucket_ops
 from feedpulse.operators import detector, segments
 from feedpulse.plans import inputs
@@ -180,12 +187,47 @@ def alert_context_series(
     return charted.join(alerting, "metric", "left_semi").select("metric", "ts", "value", "low", "up")
 
 
-def alert_verdicts(
+def _stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket metrics, computed once for jobs that use them several times."""
+    ensure_checkpoint_dir(spark)
+    return bucket_metrics(spark, data_dir).checkpoint()
+
+
+def alert_incidents(
     spark: SparkSession, data_dir: str, n: int = DETECTOR_WINDOW, a: float = IQR_MULTIPLIER
 ) -> DataFrame:
-    """Trailing-band verdicts of every (metric, bucket), with alert text."""
-    judged = detector.judge_series(_long(spark, data_dir), n=n, a=a, centred=False)
-    return detector.with_message(judged)
+    """Anomalies grouped into incidents: one row for each run of successive disturbed buckets."""
+    series = _stored_series(spark, data_dir)
+    return detector.alert_incidents(series, detector.alert_history(bucket_ops.metrics_to_long(series), n=n, a=a))
+
+
+def detector_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    multipliers: tuple[float, ...] = TUNING_MULTIPLIERS,
+    windows: tuple[int, ...] = TUNING_WINDOWS,
+) -> DataFrame:
+    """How often the detector would have alerted with other parameters."""
+    series = _stored_series(spark, data_dir)
+    return detector.detector_tuning(bucket_ops.metrics_to_long(series), multipliers, windows)
+
+
+def _series_of_period(
+    spark: SparkSession, data_dir: str, start: datetime, end: datetime | None, before: int
+) -> DataFrame:
+    """The bucket metrics from ``start`` to ``end``, and at least the ``before`` buckets ahead of
+    them. Buckets can be missing, so the scan goes back twice as far until it has found enough, or
+    until the tables begin."""
+    feed, messages = inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)
+    back = timedelta(hours=6)
+    while True:
+        window = in_time_range("time", start - back, end)
+        series = bucket_ops.bucket_metrics(feed.where(window), messages.where(window))
+        series = series.checkpoint()
+        older = in_time_range("time", None, start - back)
+        if series.where(F.col("ts") < ts_literal(start)).count() >= before or feed.where(older).isEmpty() or messages.where(older).isEmpty():
+            return series
+        back *= 2
 
 
 def publish_alerts(
@@ -194,11 +236,24 @@ def publish_alerts(
     alerts_path: str | None = None,
     n: int = DETECTOR_WINDOW,
     a: float = IQR_MULTIPLIER,
+    start: str | datetime | None = None,
+    end: str | datetime | None = None,
 ) -> DataFrame:
-    """Publish the whole history's verdicts into the alerts table, which then holds no other
-    alerts of these metrics. Returns the published alerts."""
+    """Publish the verdicts on all buckets from ``start`` to ``end`` (whole quarter hours, end
+    exclusive) into the alerts table, which then holds no other alerts of that period. Only the
+    period and the few buckets that its first verdicts depend on are read; without ``start`` that is
+    the whole history. Returns the published alerts."""
     path = alerts_path or work_dir(spark, "alerts")
-    publish_alert_verdicts(spark, alert_verdicts(spark, data_dir, n, a), path, whole_history=True)
+    start, end = (None if moment is None else parse_as_of(moment) for moment in (start, end))
+    if start is None:
+        window = in_time_range("time", None, end)
+        series = bucket_ops.bucket_metrics(inputs.feed(spark, data_dir).where(window), inputs.messages(spark, data_dir).where(window))
+    else:
+        ensure_checkpoint_dir(spark)
+        series = _series_of_period(spark, data_dir, start, end, n + n // 2 + 1)
+    judged = detector.judge_series(bucket_ops.metrics_to_long(series), n=n, a=a, centred=False)
+    verdicts = detector.with_message(judged.where(in_time_range("ts", start, end)))
+    publish_alert_verdicts(spark, verdicts, path, (start, end), ALERT_METRICS)
     return read_alerts(spark, path)
 
 

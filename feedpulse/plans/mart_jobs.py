@@ -8,12 +8,13 @@ DataFrame. Jobs that store the mart take the store's path (a Parquet table parti
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.defaults import MART_LOAD_AS_OF, PEER_SKETCH_LG_K
-from feedpulse.functions.time import day_start, parse_as_of
+from feedpulse.defaults import MART_LOAD_AS_OF, MART_REFRESH_AS_OF, MART_REFRESH_SINCE, PEER_SKETCH_LG_K
+from feedpulse.functions.time import day_start, event_date, in_time_range, parse_as_of
 from feedpulse.operators import feed as feed_ops
 from feedpulse.operators import mart as mart_ops
 from feedpulse.operators import messages as message_ops
@@ -207,8 +208,36 @@ def mart_daily_load(
 
 
 def mart_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit of the stored mart: how far each stored day's totals lie from a fresh rebuild."""
-    return mart_ops.rebuild_diff(inputs.stored_mart(spark, data_dir), mart_rows(spark, data_dir))
+    """Audit of the stored mart: how far each stored day's totals lie from a fresh rebuild. Events
+    before the first stored day or after the last are not read."""
+    mart = inputs.stored_mart(spark, data_dir)
+    first, last = mart.agg(F.min("event_date"), F.max("event_date")).first()
+    span = (day_start(first), day_start(last + timedelta(days=1))) if first else (None, None)
+    return mart_ops.rebuild_diff(mart, mart_rows(spark, data_dir, start=span[0], end=span[1]))
+
+
+def mart_late_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    mart_path: str,
+    since: str | datetime = MART_REFRESH_SINCE,
+    as_of: str | datetime = MART_REFRESH_AS_OF,
+) -> DataFrame:
+    """Rebuild the days before ``as_of`` that got events since the last run, ``since``, from all that
+    had arrived by ``as_of``. Their partitions are replaced, no others are. Returns the whole store."""
+    since, as_of = parse_as_of(since), parse_as_of(as_of)
+    feed, messages = inputs.feed(spark, data_dir), inputs.messages(spark, data_dir)
+    today, arrived = day_start(as_of.date()), in_time_range("received_at", since, as_of)
+    late = (table.where(arrived & in_time_range("time", None, today)).select(event_date("time").alias("day")) for table in (feed, messages))
+    days = sorted(row["day"] for row in reduce(DataFrame.union, late).distinct().collect())  # no more than the calendar has
+    create_mart_table(spark, mart_path)
+    if days:
+        concerned = event_date("time").isin(days) & in_time_range("received_at", None, as_of)
+        rows = mart_ops.build_daily_mart(
+            feed.where(concerned), messages.where(concerned), start=day_start(days[0]), end=day_start(days[-1] + timedelta(days=1))
+        )
+        overwrite_mart_days(spark, rows, mart_path)
+    return read_mart(spark, mart_path)
 
 
 def mart_append_load(spark: SparkSession, data_dir: str, mart_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.defaults import FEED_REPORT_AS_OF, MESSENGER_REPORT_AS_OF, REPORT_DAYS
 from feedpulse.functions.time import day_start, in_time_range, parse_as_of, report_week
 from feedpulse.operators import feed as feed_ops
+from feedpulse.operators import messages as message_ops
 from feedpulse.operators import reports
 from feedpulse.plans import inputs
 from feedpulse.plans.mart_jobs import mart_rows, mart_upsert
@@ -178,3 +179,13 @@ def segment_kpis_by_period(
     first, last = _week(as_of)
     week = in_time_range("time", day_start(first), day_start(last + timedelta(days=1)))
     return feed_ops.segment_kpis(inputs.feed(spark, data_dir).where(week), last)
+
+
+def messenger_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's feed users who really sent or received messages."""
+    return message_ops.messenger_reach(inputs.feed(spark, data_dir), inputs.messages(spark, data_dir))
+
+
+def weekly_audience_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly feed users of each date, with those gained, kept and lost against the week before."""
+    return feed_ops.weekly_audience_change(inputs.feed(spark, data_dir))

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.time import ts_literal
+from feedpulse.functions.time import in_time_range, ts_literal
 from feedpulse.session import ensure_checkpoint_dir
 from feedpulse.sources.mart_store import _exists
-from feedpulse.sources.schemas import ALERTS_SCHEMA, REPORT_CARDS_SCHEMA
+from feedpulse.sources.schemas import ALERTS_SCHEMA, EVENT_LOG_SCHEMA, REPORT_CARDS_SCHEMA
 
 _VERDICT_SCHEMA = T.StructType(
     list(ALERTS_SCHEMA.fields)
@@ -68,27 +68,39 @@ def _verdict_rows(verdicts: DataFrame) -> DataFrame:
 
 
 def publish_alert_verdicts(
-    spark: SparkSession, verdicts: DataFrame, path: str, whole_history: bool = False
+    spark: SparkSession,
+    verdicts: DataFrame,
+    path: str,
+    period: tuple[datetime | None, datetime | None] | None = None,
+    metrics: tuple[str, ...] | None = None,
 ) -> None:
     """Publish judged buckets into the alerts table at ``path``.
 
     ``verdicts`` holds one row per judged (metric, ts) with the alert columns and a boolean
     ``is_alert``. Each replaces the stored verdict of its metric and bucket; all others are kept.
-    With ``whole_history`` the verdicts are all that their metrics have: a stored alert of these
-    metrics that is missing from them is withdrawn, and stays as a quiet verdict. The rows to
-    write are checkpointed first, because the day partitions they were read from are about to be
-    rewritten.
+    With a ``period`` (start, end; either may be open) the verdicts are all that ``metrics``
+    have in it: a stored alert of these metrics in the period that is missing from them is
+    withdrawn, and stays as a quiet verdict. ``metrics`` are by default those with a verdict. Only
+    the days concerned are read and written. The rows to write are checkpointed first, because the
+    day partitions they were read from are about to be rewritten.
     """
     ensure_checkpoint_dir(spark)
     new = _verdict_rows(verdicts).checkpoint()
     if _exists(spark, path):
-        kept = read_alert_verdicts(spark, path).join(new, ["metric", "ts"], "left_anti")
-        if whole_history:
-            given = new.select("metric", F.lit(True).alias("given")).distinct()
-            withdrawn = F.coalesce("given", F.lit(False))
-            kept = kept.join(given, "metric", "left").withColumn("is_alert", F.col("is_alert") & ~withdrawn).drop("given")
+        stored = read_alert_verdicts(spark, path)
+        if period is None:
+            stored = stored.join(new.select("alert_date").distinct(), "alert_date", "left_semi")
         else:
-            kept = kept.join(new.select("alert_date").distinct(), "alert_date", "left_semi")
+            start, end = period
+            if start is not None:
+                stored = stored.where(F.col("alert_date") >= F.lit(start.date().isoformat()).cast("date"))
+            if end is not None:
+                stored = stored.where(F.col("alert_date") <= F.lit(end.date().isoformat()).cast("date"))
+        kept = stored.join(new, ["metric", "ts"], "left_anti")
+        if period is not None:
+            given = metrics or [row["metric"] for row in new.select("metric").distinct().collect()]
+            withdrawn = F.col("metric").isin(*given) & in_time_range("ts", *period)
+            kept = kept.withColumn("is_alert", F.col("is_alert") & ~withdrawn)
         new = kept.unionByName(new).checkpoint()
     _overwrite_partitions(new, path, "alert_date")
 
@@ -132,3 +144,30 @@ def publish_report_cards(cards: DataFrame, path: str) -> None:
     _overwrite_partitions(
         cards.select(*REPORT_CARDS_SCHEMA.fieldNames()), path, "report_date", "card"
     )
+
+
+def write_event_log(events: DataFrame, is_sound: Column, log_path: str, quarantine_path: str) -> None:
+    """Write sound events into the log and the others into the quarantine table.
+
+    Both have a partition for every day of the events, so that writing a day again replaces it in
+    both. One marker row of NULLs in each partition sees to that where a day has no events left."""
+    names = EVENT_LOG_SCHEMA.fieldNames()
+    events = events.select(*names, is_sound.alias("sound"), F.to_date("time").alias("event_date"))
+    ensure_checkpoint_dir(events.sparkSession)
+    days = events.select("event_date").distinct().checkpoint()
+    markers = days.select("event_date", *(F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_LOG_SCHEMA))
+    for path, chosen in ((log_path, F.col("sound")), (quarantine_path, ~F.col("sound"))):
+        rows = events.where(chosen).drop("sound").unionByName(markers)
+        (
+            rows.hint("rebalance", "event_date")  # splits a day that is large
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date")
+            .parquet(path)
+        )
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The events of a log or quarantine table."""
+    schema = T.StructType([*EVENT_LOG_SCHEMA, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("source").isNotNull()).drop("event_date")

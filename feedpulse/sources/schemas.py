@@ -80,3 +80,19 @@ REPORT_CARDS_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
+
+# One row per distinct event of both tables.
+EVENT_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("receiver_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("os", T.StringType()),
+        T.StructField("gender", T.IntegerType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("deliveries", T.LongType()),
+    ]
+)

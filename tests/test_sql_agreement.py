@@ -9,7 +9,7 @@ import pytest
 
 import feedpulse
 from compare import duckdb_rows, same_rows
-from feedpulse.plans import alert_jobs, mart_jobs, replay, report_jobs
+from feedpulse.plans import alert_jobs, event_jobs, mart_jobs, replay, report_jobs
 from feedpulse.streaming import jobs as stream_jobs
 
 PACKAGE = Path(feedpulse.__file__).parent
@@ -19,6 +19,7 @@ for module, folder in (
     (alert_jobs, "plans"),
     (report_jobs, "plans"),
     (replay, "plans"),
+    (event_jobs, "plans"),
     (stream_jobs, "streaming"),
 ):
     for sql in (PACKAGE / folder / "sql").glob("*.sql"):
@@ -38,6 +39,12 @@ DIRTY = [
     "message_user_day",
     "mart_consistency_check",
     "messenger_kpi_card",
+    "clean_event_log",
+    "feed_sessions",
+    "messenger_reach",
+    "weekly_audience_change",
+    "arrival_completeness",
+    "alert_incidents",
     "stream_daily_mart",
     "stream_bucket_metrics",
 ]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from feedpulse.plans import alert_jobs
 from feedpulse.sources import (
     MART_SCHEMA,
     append_mart_rows,
@@ -69,7 +70,7 @@ def test_whole_history_withdraws_alerts_of_vanished_buckets(spark, scratch):
     t1, t2 = datetime(2025, 11, 3, 10, 0), datetime(2025, 11, 4, 10, 0)
     publish_alert_verdicts(spark, _verdicts(spark, [("views", t1, True), ("views", t2, True), ("likes", t2, True)]), scratch)
     for _ in range(2):
-        publish_alert_verdicts(spark, _verdicts(spark, [("views", t1, True)]), scratch, whole_history=True)
+        publish_alert_verdicts(spark, _verdicts(spark, [("views", t1, True)]), scratch, (None, None))
         got = sorted((r.metric, r.ts) for r in read_alerts(spark, scratch).collect())
         assert got == [("likes", t2), ("views", t1)]
 
@@ -83,3 +84,17 @@ def test_republishing_cards_replaces_the_key(spark, scratch):
     publish_report_cards(cards.withColumn("value", F.lit(11.0)), scratch)
     got = sorted((r.metric, r.value) for r in read_report_cards(spark, scratch).collect())
     assert got == [("ctr_pct", 11.0), ("dau", 11.0)]
+
+
+def test_a_published_period_equals_the_whole_history_there(spark, data_root, scratch):
+    folder, rows = f"{data_root}/sf0.01", lambda df: sorted(map(str, df.collect()))
+    whole = alert_jobs.publish_alerts(spark, folder, f"{scratch}/whole")
+    days = [datetime(2025, 11, day) for day in (20, 21, 22)]
+    inside = F.col("ts").between(days[0], days[2] - timedelta(seconds=1))
+    # An alert of the period that no longer holds goes, one outside stays.
+    stale = [("views", days[1] - timedelta(minutes=7), True), ("views", days[2], True)]
+    publish_alert_verdicts(spark, _verdicts(spark, stale), f"{scratch}/days")
+    for start, end in (*zip(days, days[1:]), (days[0], days[1])):
+        alerts = alert_jobs.publish_alerts(spark, folder, f"{scratch}/days", start=start, end=end)
+    assert rows(alerts.where(inside)) == rows(whole.where(inside)) != []
+    assert [r["ts"] for r in alerts.where(~inside).collect()] == [days[2]]
