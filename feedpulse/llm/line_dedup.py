@@ -3,30 +3,31 @@
 Deleting every line seen before would tear holes into documents that merely have a short line
 in common. Here a line goes only as part of a common block:
 
-1. Each line is traced to the documents that hold it.
-2. Rare lines, held by at most ``RARE_DOCS`` documents, pair a document with every earlier one
-   that holds some of them. The two are aligned: the most lines that match one to one in the same
-   order on both sides go, also where a line occurs more often on one side. A document loses what
-   any of its pairs finds.
-3. A line held by more documents is boilerplate and is a block of its own, if it has
-   ``LEAST_CHARS`` characters.
-4. Shorter lines go in runs: where neighbouring lines with ``LEAST_CHARS`` characters in all
-   follow each other in an earlier document too, however many hold them. Single ones go only
-   where they lie between deleted lines.
+1. Every document is cut into runs of lines: the least runs with ``LEAST_CHARS`` characters, so a
+   long line is one by itself, and each long line with the next. A run is rarer than its lines, and
+   where it recurs, documents overlap.
+2. A run leads to the first document that holds it. A document is compared with those that its runs
+   lead to, which are no more than its lines, however many documents hold them.
+3. The two are aligned by patience diff: lines that both have once are anchors, in the longest order
+   common to both. Between anchors the same starts again, and blocks grow over equal neighbours.
+4. Aligned lines go, if they make a block of ``LEAST_CHARS`` characters. A document loses what any of
+   its comparisons finds.
 
 Defined cases: lines are compared without surrounding white space. Blank lines are passed
-over: they part no block, and stay unless all others go. A null text stays null. Rows without an id stay as they are and
-are no source. Lines repeated within one document stay.
+over: they part no block, and stay unless all others go. A null text stays null. Rows without an id
+stay as they are and are no source. Rows that repeat an id are no sources for each other. Lines
+repeated within one document stay, and so does a line's second copy where the source has one.
+Columns named as those added here (``gone_id``, ``gone_key``, ``gone_lines``) are kept;
+``lines_removed`` is replaced.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,56 +35,53 @@ from pyspark.sql import functions as F
 from feedpulse.llm.inputs import stored, table, text_key
 from feedpulse.llm.words import hash_words
 
-RARE_DOCS = 20
 LEAST_CHARS = 24
 
 
-def short_runs(sizes: list[int]) -> set[tuple[int, int]]:
-    """The least runs of lines (begin, end) with ``LEAST_CHARS`` characters that begin or end with
-    a shorter line. Every such line of a common block that is long enough lies in one of them."""
-    runs = set()
-    for i, size in enumerate(sizes):
-        if size < LEAST_CHARS:
-            for step in (1, -1):
-                end, total = i, 0
-                while 0 <= end < len(sizes) and total < LEAST_CHARS:
-                    total += sizes[end]
-                    end += step
-                if total >= LEAST_CHARS:
-                    runs.add((i, end) if step > 0 else (end + 1, i + 1))
+def line_runs(sizes: list[int]) -> set[tuple[int, int]]:
+    """The runs (begin, end) by which lines of these ``sizes`` are compared: from each line, forwards
+    and backwards, as many as have ``LEAST_CHARS`` characters; and each long line with the next."""
+    runs = {(i, i + 2) for i in range(len(sizes) - 1) if min(sizes[i : i + 2]) >= LEAST_CHARS}
+    for i in range(len(sizes)):
+        for step in (1, -1):
+            end, total = i, 0
+            while 0 <= end < len(sizes) and total < LEAST_CHARS:
+                total += sizes[end]
+                end += step
+            if total >= LEAST_CHARS:
+                runs.add((i, end) if step > 0 else (end + 1, i + 1))
     return runs
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line of each document: its hash ``line``, its places ``at``, and whether it
-    is ``long`` enough to stand for itself. Runs of short lines have rows of their own, with
-    their number of lines in ``size``. Places count the lines that are not blank."""
-    names = ["line", "doc_id", "key", "at", "long", "size"]
+def distinct_runs(docs: DataFrame) -> DataFrame:
+    """Each distinct run of each document: its hash ``run``, the hashes of its ``lines``, and the
+    places ``at`` where it begins. Places count the lines that are not blank."""
+    names = ["run", "doc_id", "key", "at", "lines"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[] for _ in names]
             ids, keys = batch.column("doc_id").to_pylist(), batch.column("key").to_pylist()
             for doc_id, key, text in zip(ids, keys, batch.column("text")):
                 lines = [line for line in map(str.strip, (text.as_py() or "").split("\n")) if line]
                 hashes = hash_words([line.encode("utf-8", "replace") for line in lines])
-                runs = sorted(short_runs([len(line) for line in lines]))
+                runs = sorted(line_runs([len(line) for line in lines]))
                 joined = hash_words([hashes[begin:end].tobytes() for begin, end in runs])
-                places: dict[tuple, list[int]] = defaultdict(list)
-                for i, (value, line) in enumerate(zip(hashes.view("int64").tolist(), lines)):
-                    places[value, len(line) >= LEAST_CHARS, 1].append(i)
+                hashes = hashes.view("int64").tolist()
+                places: dict[int, list[int]] = defaultdict(list)
+                parts: dict[int, list[int]] = {}
                 for value, (begin, end) in zip(joined.view("int64").tolist(), runs):
-                    places[value, False, end - begin].append(begin)
-                columns[0] += [value for value, _, _ in places]
+                    places[value].append(begin)
+                    parts[value] = hashes[begin:end]
+                columns[0] += places
                 columns[1] += [doc_id] * len(places)
                 columns[2] += [key] * len(places)
                 columns[3] += places.values()
-                columns[4] += [long for _, long, _ in places]
-                columns[5] += [size for _, _, size in places]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.bool_(), pa.int32()]
+                columns[4] += parts.values()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
 
-    return docs.mapInArrow(split, "line long, doc_id long, key long, at array<int>, long boolean, size int")
+    return docs.mapInArrow(split, "run long, doc_id long, key long, at array<int>, lines array<long>")
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -103,116 +101,83 @@ def longest_increasing(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def common_lengths(one: list[int], two: list[int]) -> np.ndarray:
-    """The length of the longest common subsequence of ``one`` and each beginning of ``two``.
-    One integer holds a row of the usual table, as a zero bit wherever the length grows."""
-    where: dict[int, int] = defaultdict(int)
-    for j, line in enumerate(two):
-        where[line] |= 1 << j
-    every = row = (1 << len(two)) - 1
-    for line in one:
-        same = row & where.get(line, 0)
-        row = (row + same | row - same) & every
-    bits = np.frombuffer(row.to_bytes(len(two) // 8 + 1, "little"), np.uint8)
-    return np.cumsum(np.append(0, 1 - np.unpackbits(bits, bitorder="little")[: len(two)].astype(int)))
-
-
-def common_subsequence(one: list[int], two: list[int]) -> list[int]:
-    """Places in ``one`` of a longest common subsequence. Equal ends match; what lies between is
-    halved where the halves have most in common, so memory stays linear."""
+def patience(one: list, two: list) -> list[tuple[int, int]]:
+    """Pairs of places where the two agree, in order, by patience diff. Where no line is single on
+    both sides, each side's first, second and further copies of a line count as different lines."""
     out = []
     parts = [(0, len(one), 0, len(two))]
     while parts:
         a, b, c, d = parts.pop()
         while a < b and c < d and one[a] == two[c]:
-            out.append(a)
+            out.append((a, c))
             a, c = a + 1, c + 1
         while a < b and c < d and one[b - 1] == two[d - 1]:
             b, d = b - 1, d - 1
-            out.append(b)
-        if b - a == 1 and one[a] in two[c:d]:
-            out.append(a)
-        elif b - a > 1 and c < d:
-            middle = (a + b) // 2
-            after = common_lengths(one[middle:b][::-1], two[c:d][::-1])[::-1]
-            cut = c + int(np.argmax(common_lengths(one[a:middle], two[c:d]) + after))
-            parts += [(a, middle, c, cut), (middle, b, cut, d)]
-    return out
-
-
-def align(shared: list[tuple[list[int], list[int]]]) -> set[int]:
-    """The document's lines that match one to one, in the same order, with lines of one source,
-    from the places of each shared line in both."""
-    if all(len(here) == len(there) == 1 for here, there in shared):
-        pairs = sorted((here[0], there[0]) for here, there in shared)
-        return {pairs[k][0] for k in longest_increasing([j for _, j in pairs])}
-    one = sorted((i, line) for line, (here, _) in enumerate(shared) for i in here)
-    two = sorted((j, line) for line, (_, there) in enumerate(shared) for j in there)
-    return {one[k][0] for k in common_subsequence([line for _, line in one], [line for _, line in two])}
-
-
-def deleted_lines(shared: list[dict]) -> list[int]:
-    """The lines that a document loses. ``shared`` has the places of those that are ``gone`` for
-    certain, and of the short lines and runs of them that earlier documents hold."""
+            out.append((b, d))
+        if a == b or c == d:
+            continue
+        here, there = ({line: i for i, line in lines} for lines in (_single(one, a, b), _single(two, c, d)))
+        common = [line for line in here if line in there]
+        if not common:
+            here, there = ({line: i for i, line in _numbered(lines, *part)} for lines, part in ((one, (a, b)), (two, (c, d))))
+            common = [line for line in here if line in there]
+        order = longest_increasing([there[line] for line in common])
+        anchors = [(here[common[k]], there[common[k]]) for k in order]
+        out += anchors
+        for (i, j), (k, m) in zip([(a - 1, c - 1), *anchors], [*anchors, (b, d)]):
+            if anchors:
+                parts.append((i + 1, k, j + 1, m))
+    return sorted(out)
+
+
+def _single(lines: list, begin: int, end: int) -> Iterator[tuple]:
+    held = Counter(lines[begin:end])
+    return ((i, lines[i]) for i in range(begin, end) if held[lines[i]] == 1)
+
+
+def _numbered(lines: list, begin: int, end: int) -> Iterator[tuple]:
+    copies: Counter = Counter()
+    for i in range(begin, end):
+        copies[lines[i]] += 1
+        yield i, (lines[i], copies[lines[i]])
+
+
+def common_blocks(shared: list[tuple[list[int], list[int], list[int]]]) -> set[int]:
+    """The document's lines in blocks that it has in common with one source. ``shared`` has for each
+    run that both hold its places here and there, and its lines."""
+    here, there = ({at + i: line for run in shared for at in run[side] for i, line in enumerate(run[2])} for side in (0, 1))
+    own, source = sorted(here), sorted(there)
+    pairs = patience([here[i] for i in own], [there[j] for j in source])
+    to = {own[i]: source[j] for i, j in pairs}
     gone: set[int] = set()
-    short: set[int] = set()
-    runs: list[range] = []
-    for lines in shared:
-        if lines["size"] > 1:
-            runs += [range(i, i + lines["size"]) for i in lines["at"]]
-        else:
-            (gone if lines["gone"] else short).update(lines["at"])
-    # A run has at most one long line. If that stays, so do the short ones next to it.
-    whole = short | gone
-    gone.update(i for lines in runs if whole.issuperset(lines) for i in lines)
-    run: list[int] = []
-    for i in sorted(short - gone):
-        run = [*run, i] if run and run[-1] == i - 1 else [i]
-        if i + 1 in gone and (run[0] == 0 or run[0] - 1 in gone):
-            gone.update(run)
-    last = max(gone, default=-1)
-    while last >= 0 and last + 1 in short:  # short lines that end the text after a block
-        last += 1
-        gone.add(last)
-    return sorted(gone)
-
-
-def aligned_lines(rare: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` and ``at``: the places of the lines that match, for each document and
-    each earlier one that holds some of the same ``rare`` lines."""
-
-    @F.arrow_udf("array<int>")
-    def matched(rows: pa.Array) -> pa.Array:
-        found = [align([(line["here"], line["there"]) for line in row.as_py()]) for row in rows]
-        return pa.array([sorted(places) for places in found], pa.list_(pa.int32()))
-
-    holders = rare.groupBy("line").agg(F.collect_set(F.struct("doc_id", "key", "at")).alias("holders"))
-    earlier = F.filter("holders", lambda there: there["doc_id"] < F.col("here.doc_id"))
-    pairs = holders.select("holders", F.explode("holders").alias("here")).select("here", F.explode(earlier).alias("there"))
-    places = F.struct(F.col("here.at").alias("here"), F.col("there.at").alias("there"))
-    return (
-        pairs.groupBy("here.doc_id", "here.key", F.col("there.doc_id").alias("source"), F.col("there.key").alias("source_key"))
-        .agg(F.collect_list(places).alias("shared"))
-        .select("doc_id", "key", matched("shared").alias("at"))
-    )
+    for starts, _, lines in shared:
+        for at in starts:
+            if at in to and all(to.get(at + i) == to[at] + i for i in range(len(lines))):
+                gone.update(range(at, at + len(lines)))
+    return gone
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` and ``gone``, the places of the lines to delete among those that are
     not blank, for each document that loses any."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text_key(docs).alias("key"), "text")
-    lines = stored(distinct_lines(docs), "lines")
-    held = lines.groupBy("line").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = lines.join(held.where("first < last"), "line")
-    rare = F.col("long") & (F.col("docs") <= RARE_DOCS)
+    runs = stored(distinct_runs(docs), "line-runs")
+    held = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = runs.join(held.drop("last"), "run")
+    sources = shared.where(F.col("doc_id") == F.col("first")).select("run", F.col("key").alias("source_key"), F.col("at").alias("there"))
+    pairs = shared.where(F.col("doc_id") > F.col("first")).join(sources, "run")
 
     @F.arrow_udf("array<int>")
     def gone(rows: pa.Array) -> pa.Array:
-        return pa.array([deleted_lines(row.as_py()) for row in rows], pa.list_(pa.int32()))
-
-    aligned = aligned_lines(shared.where(rare)).select("doc_id", "key", "at", F.lit(1).alias("size"), F.lit(True).alias("gone"))
-    others = shared.where(~rare & (F.col("doc_id") > F.col("first"))).select("doc_id", "key", "at", "size", F.col("long").alias("gone"))
-    found = aligned.unionByName(others).groupBy("doc_id", "key").agg(F.collect_list(F.struct("at", "size", "gone")).alias("shared"))
+        out = []
+        for row in rows:
+            by_source = defaultdict(list)
+            for run in row.as_py():
+                by_source[run["first"], run["source_key"]].append((run["at"], run["there"], run["lines"]))
+            out.append(sorted(set().union(*map(common_blocks, by_source.values()))))
+        return pa.array(out, pa.list_(pa.int32()))
+
+    found = pairs.groupBy("doc_id", "key").agg(F.collect_list(F.struct("first", "source_key", "at", "there", "lines")).alias("shared"))
     return found.select("doc_id", "key", gone("shared").alias("gone")).where(F.size("gone") > 0)
 
 

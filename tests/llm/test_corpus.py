@@ -136,17 +136,45 @@ def test_every_earlier_document_is_a_source(spark):
     assert left[3] == "" and left[4] == _prose(399, 8) and len(left[2].split("\n")) == 5
 
 
-def test_alignment_is_longest():
+@pytest.mark.parametrize("holders", [1, 2, 20, 21, 200])
+def test_the_number_of_holders_changes_nothing(spark, holders):
+    often, x, y, own = (_prose(500 + i, 8) for i in range(4))
+    source = f"{often}\n{x}\n{y}"
+    left = _texts_left(spark, [(i, source) for i in range(holders)] + [(1_000, f"{often}\n{y}\n{own}\n{often}\n{x}")])
+    assert left[0] == source and all(left[i] == "" for i in range(1, holders))
+    # Lines go one to one and in the source's order, so a second copy and a line out of order stay.
+    assert left[1_000] == f"{y}\n{own}\n{often}" or left[1_000] == f"{often}\n{y}\n{own}"
+
+
+def test_blocks_match_a_plain_comparison(spark):
+    """Few documents of few lines, in any order and number, against patience diff of whole texts."""
+    rng = random.Random(11)
+    lines = [_prose(600 + i, 6) for i in range(12)]
+    docs = {0: lines[:6], 1: lines[6:]}
+    docs |= {i: rng.sample(lines, rng.randint(1, 8)) for i in range(2, 30)}
+    left = _texts_left(spark, [(i, "\n".join(text)) for i, text in docs.items()])
+    for i, text in docs.items():
+        runs = [(j, j + size) for size in (1, 2) for j in range(len(text) - size + 1)]
+        holds = lambda k, run: any(docs[k][m : m + len(run)] == run for m in range(len(docs[k])))
+        first = {run: next(k for k in sorted(docs) if holds(k, text[slice(*run)])) for run in runs}
+        gone = set()
+        for source in {k for k in first.values() if k < i}:
+            both = {j for run, k in first.items() if k == source for j in range(*run)}
+            there = [line for line in docs[source] if line in {text[j] for j in both}]
+            own = sorted(both)
+            gone |= {own[a] for a, _ in line_dedup.patience([text[j] for j in own], there)}
+        assert left[i] == "\n".join(line for j, line in enumerate(text) if j not in gone)
+
+
+def test_patience_aligns_equal_lines_in_order():
     rng = random.Random(9)
-    for _ in range(300):
+    for _ in range(500):
         one, two = (rng.choices(range(rng.randint(1, 9)), k=rng.randint(0, 14)) for _ in range(2))
-        best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
-        for i, x in enumerate(one):
-            for j, y in enumerate(two):
-                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
-        found = line_dedup.common_subsequence(one, two)
-        rest = iter(two)
-        assert len(found) == best[-1][-1] and all(one[i] in rest for i in sorted(found))
+        pairs = line_dedup.patience(one, two)
+        assert all(one[i] == two[j] for i, j in pairs) and bool(pairs) == bool(set(one) & set(two))
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+    # A line that both have once anchors the rest, though a longer match would leave it out.
+    assert line_dedup.patience(list("xabab"), list("ababx"))[0] == (0, 4)
 
 
 def test_masks_find_every_allowed_substitution():
