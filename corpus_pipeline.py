@@ -33,8 +33,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
     groups = jaccard_join.similar_groups(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("component_id < doc_id").select(F.col("text_id").alias("copy_id"))
+    return docs.join(copies, jaccard_join.text_ids(docs) == copies["copy_id"], "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 Two documents link when their shingle sets have a Jaccard similarity of at least ``percent``
 per cent. The join keeps a token-group matrix:
 
-1. Documents with equal sets form a class; one document stands for it from here on.
+1. Documents with equal sets form a class; one text stands for it from here on.
 2. Similar classes share a group: those with the same smallest hash, in groups of about
    ``GROUP_SETS``.
 3. The matrix holds, for each group, the union of its sets' rarest tokens. Sets that link share
    at least ``SHARED`` of these, so two groups with fewer in common can't hold a link.
-4. Only groups that qualify are opened, and all their sets compared exactly.
+4. First, each group is opened by itself and with the first group of its tokens. That joins up
+   crowds such as pages made from one template, of which any two link, in work that grows with their
+   number and not with its square.
+5. Then groups are split by what they are connected to, and opened where they qualify. Two groups
+   that are connected need no comparison, so a token that only they have is left out.
 
 "Rarest" is by the cell of a count sketch of the whole corpus. The order only has to be the same
 everywhere, so a full sketch makes more groups qualify and never loses a link. Each opened pair
@@ -16,7 +20,7 @@ of groups reports a spanning forest of its links, not every pair.
 
 Defined cases: a text with fewer words than a shingle counts as one shingle; one without words,
 or null, has none and links with nothing. Rows without an id take no part. Rows that repeat an
-id are read as one document with several texts.
+id with another text have links of their own; repeated rows count once.
 """
 
 from __future__ import annotations
@@ -27,10 +31,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.inputs import stored, table, texts
+from feedpulse.llm.inputs import stored, table, text_key, texts
 from feedpulse.llm.words import hash_runs, hash_words, mix, multipliers, split_words
 
 GROUP_SETS = 128
@@ -65,26 +69,27 @@ def _merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def describe_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """One row a document (``doc_id``, set size ``n``, a 128-bit signature of the set and its
-    smallest hash ``low``), and the corpus-wide frequency rank of every sketch cell."""
-    schema = "doc_id long, n int, s1 long, s2 long, low long, block int, cells binary"
+    """One row a document (``doc_id``, ``text_id``, set size ``n``, a 128-bit signature of the set
+    and its smallest hash ``low``), and the corpus-wide frequency rank of every sketch cell."""
+    schema = "doc_id long, text_id long, n int, s1 long, s2 long, low long, block int, cells binary"
     second = multipliers(1, 5)[0]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            rows = [(None, None, None, None, None, *x) for x in _counts(held)]
+            rows = [(None, None, None, None, None, None, *x) for x in _counts(held)]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        names = ["doc_id", "n", "s1", "s2", "low", "block", "cells"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        names = ["doc_id", "text_id", "n", "s1", "s2", "low", "block", "cells"]
         held, count = [], 0
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids = zip(batch.column("doc_id").to_pylist(), batch.column("text_id").to_pylist())
+            for (doc_id, text_id), text in zip(ids, batch.column("text")):
                 tokens = shingle_set(text.as_py(), size)
                 sums = np.array([tokens.sum(), mix(tokens * second).sum()], np.uint64).view(np.int64)
                 low = tokens[:1].view(np.int64).tolist() or [0]
-                rows.append((doc_id, len(tokens), int(sums[0]), int(sums[1]), low[0], None, None))
+                rows.append((doc_id, text_id, len(tokens), int(sums[0]), int(sums[1]), low[0], None, None))
                 held.append(tokens)
                 count += len(tokens)
                 if count >= FLUSH_TOKENS:
@@ -111,7 +116,7 @@ def rare_tokens(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarr
 
 
 def _token_lists(docs: DataFrame, pick) -> DataFrame:
-    """``doc_id`` and ``tokens``, what ``pick`` makes of each text."""
+    """``text_id`` and ``tokens``, what ``pick`` makes of each text."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,9 +124,9 @@ def _token_lists(docs: DataFrame, pick) -> DataFrame:
             ends = np.cumsum([0, *map(len, rows)])
             flat = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("text_id"), lists], names=["text_id", "tokens"])
 
-    return docs.mapInArrow(listed, "doc_id long, tokens array<long>")
+    return docs.select("text_id", "text").mapInArrow(listed, "text_id long, tokens array<long>")
 
 
 def _incidence(sets: list[np.ndarray], begin: int, end: int) -> np.ndarray:
@@ -168,7 +173,7 @@ def _open_groups(pairs: DataFrame, percent: int) -> DataFrame:
             links: list[tuple[int, int]] = []
             for one, two in zip(batch.column("one"), batch.column("two")):
                 members = [*one.values, *(two.values if two.is_valid else ())]
-                ids = [m["doc_id"].as_py() for m in members]
+                ids = [m["text_id"].as_py() for m in members]
                 sets = [m["tokens"].values.to_numpy() for m in members]
                 links += linked_roots(ids, sets, len(one.values) if two.is_valid else 0, percent)
             u, v = zip(*links) if links else ((), ())
@@ -205,18 +210,37 @@ def connect(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("v", "root")
 
 
+def text_ids(docs: DataFrame) -> Column:
+    """A number for each distinct pair of id and text."""
+    return F.xxhash64(docs["doc_id"].cast("long"), text_key(docs))
+
+
+def _opened_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links in groups of ``sets`` (``text_id``, ``g``) that ``pairs`` (``a``, ``b``) names. Where
+    ``b`` is null the group is compared with itself."""
+    wanted = pairs.select(F.col("a").alias("g")).union(pairs.where("b is not null").select("b")).distinct()
+    members = sets.join(wanted, "g")
+    full = _token_lists(docs.join(members.select("text_id").distinct(), "text_id", "left_semi"), lambda text: shingle_set(text, size))
+    # Equal rows have one text_id and equal tokens.
+    groups = full.join(members, "text_id").groupBy("g").agg(F.collect_set(F.struct("text_id", "tokens")).alias("members"))
+    groups = stored(groups, "groups")
+    one = groups.select(F.col("g").alias("a"), F.col("members").alias("one"))
+    two = groups.select(F.col("g").alias("b"), F.col("members").alias("two"))
+    return stored(_open_groups(pairs.join(one, "a").join(two, "b", "left"), percent), "group-links")
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    it reaches by links."""
+    """For each document: ``doc_id``, ``text_id`` (:func:`text_ids`), ``n_shingles`` and ``component_id``, the smallest id that it reaches by links."""
     if not 80 <= percent <= 99:
         # Below 80 per cent, linked sets may share fewer than SHARED tokens.
         raise ValueError("percent must lie between 80 and 99")
     docs = texts(docs)
+    docs = docs.withColumn("text_id", text_ids(docs))
     spark = docs.sparkSession
     described, ranks = describe_sets(docs, size)
     ranks = spark.sparkContext.broadcast(ranks)
     same = ["n", "s1", "s2"]
-    classes = described.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("low").alias("low"))
+    classes = described.where("n > 0").groupBy(*same).agg(F.min("text_id").alias("rep"), F.first("low").alias("low"))
     crowds = classes.groupBy("low").agg(F.count("*").alias("sets")).where(F.col("sets") > GROUP_SETS)
     part = F.pmod(F.xxhash64("s1", "s2"), F.ceil(F.coalesce("sets", F.lit(1)) / GROUP_SETS).cast("long"))
     classes = stored(
@@ -224,51 +248,49 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
     # Smaller sets link with no other: one token apart is already too far.
-    near = classes.where(F.col("n") >= percent // (100 - percent)).select("rep", "g")
+    near = classes.where(F.col("n") >= percent // (100 - percent)).select(F.col("rep").alias("text_id"), "g")
     rare = _token_lists(docs, lambda text: rare_tokens(shingle_set(text, size), ranks.value, percent))
-    matrix = (
-        rare.join(near, rare["doc_id"] == near["rep"])
-        .select("g", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.collect_set("g").alias("groups"))
-        .where(F.size("groups") > 1)
+    rare = stored(rare.join(near, "text_id"), "rare-tokens")
+
+    # Each group by itself and with the first one of its tokens.
+    entries = rare.select("g", F.explode("tokens").alias("token"))
+    first = entries.groupBy("token").agg(F.min("g").alias("a"), F.max("g").alias("last")).where("a < last").drop("last")
+    led = entries.join(first, "token").where("g > a").groupBy("a", F.col("g").alias("b")).agg(F.count("*").alias("shared"))
+    led = led.where(F.col("shared") >= SHARED).select("a", "b")
+    crowded = near.groupBy("g").agg(F.count("*").alias("sets")).where("sets > 1").select(F.col("g").alias("a"), F.lit(None).cast("long").alias("b"))
+    links = _opened_links(docs, near, stored(led.union(crowded), "first-pairs"), size, percent)
+
+    # All other groups that qualify, unless they are connected.
+    joined = connect(links).select(F.col("u").alias("text_id"), "root")
+    split = stored(
+        near.join(joined, "text_id", "left")
+        .withColumn("root", F.coalesce("root", "text_id"))
+        .select("text_id", F.xxhash64("g", "root").alias("g"), F.col("g").alias("old"), "root"),
+        "split-groups",
     )
+    entries = rare.drop("g").join(split, "text_id").select("g", "old", "root", F.explode("tokens").alias("token"))
+    spread = entries.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("token")
+    matrix = entries.join(spread, "token").groupBy("token").agg(F.collect_set(F.struct("g", "old", "root")).alias("groups"))
+    new = lambda g: (g["g"] > F.col("one.g")) & (g["root"] != F.col("one.root")) & (g["old"] != F.col("one.old"))
     qualified = (
-        matrix.select("groups", F.explode("groups").alias("a"))
-        .select("a", F.explode(F.filter("groups", lambda g: g > F.col("a"))).alias("b"))
-        .groupBy("a", "b")
+        matrix.select("groups", F.explode("groups").alias("one"))
+        .select(F.col("one.g").alias("a"), F.explode(F.filter("groups", new)).alias("two"))
+        .groupBy("a", F.col("two.g").alias("b"))
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= SHARED)
         .select("a", "b")
     )
-    qualified = stored(qualified, "qualified-groups")
-    crowded = near.groupBy("g").agg(F.count("*").alias("sets")).where("sets > 1").select("g")
-    wanted = qualified.select(F.col("a").alias("g")).union(qualified.select("b")).union(crowded).distinct()
-    members = near.join(wanted, "g")
-    full = _token_lists(
-        docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-        lambda text: shingle_set(text, size),
-    )
-    groups = stored(
-        full.join(members, full["doc_id"] == members["rep"])
-        .groupBy("g")
-        .agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members")),
-        "groups",
-    )
-    one = groups.select(F.col("g").alias("a"), F.col("members").alias("one"))
-    two = groups.select(F.col("g").alias("b"), F.col("members").alias("two"))
-    alone = one.where(F.size("one") > 1).withColumn("two", F.lit(None).cast(two.schema["two"].dataType))
-    across = qualified.join(one, "a").join(two, "b")
-    links = _open_groups(across.select("one", "two").unionByName(alone.select("one", "two")), percent)
-
-    roots = connect(links).select(F.col("u").alias("rep"), "root")
-    found = classes.join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("component"))
-    return described.join(found, same, "left").groupBy("doc_id").agg(
-        F.max("n").cast("long").alias("n_shingles"),
-        F.least(F.min("component"), F.col("doc_id")).alias("component_id"),
-    )
+    more = _opened_links(docs, split, stored(qualified, "qualified-groups"), size, percent)
+
+    roots = connect(joined.withColumnsRenamed({"text_id": "u", "root": "v"}).union(more)).select(F.col("u").alias("rep"), "root")
+    found = classes.join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("root"))
+    # A document without shingles is a component of its own.
+    rows = described.join(found, same, "left").withColumn("root", F.coalesce("root", "text_id"))
+    rows = rows.groupBy("doc_id", "text_id", "root").agg(F.max("n").cast("long").alias("n_shingles"))
+    least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "root").select("doc_id", "text_id", "n_shingles", "component_id")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_groups(table(spark, data_dir, "documents"), size=3, percent=90)
+    return similar_groups(table(spark, data_dir, "documents"), size=3, percent=90).drop("text_id")

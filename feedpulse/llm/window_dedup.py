@@ -17,7 +17,8 @@ are settled there, so a passage held by a third of the corpus reaches the groupi
 a batch, not one a document.
 
 Defined cases: a null or empty text has no words. A row without an id keeps all its words and
-takes none from others. Rows that repeat an id count as one document for the comparison.
+takes none from others. Rows that repeat an id with another text are parts of one document: they
+take no words from each other, and no window reaches from one into the next.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.inputs import table, texts
+from feedpulse.llm.inputs import table, text_key
 from feedpulse.llm.words import hash_runs, hash_words, multipliers, split_words
 
 WINDOW_WORDS = 13
@@ -133,10 +134,25 @@ def _runs(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return docs[first], starts[first], np.diff(np.append(first, len(docs)))
 
 
+def with_offsets(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``offset``, the place of a row's first word in its document. It is 0 but where
+    rows repeat an id; their texts follow each other, with room for as many words as they can have."""
+    several = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    if several.isEmpty():
+        return docs.withColumn("offset", F.lit(0).cast("long"))
+    words = (F.octet_length(F.coalesce("text", F.lit(""))) / 2 + 1).cast("long")
+    parts = docs.join(several, "doc_id", "left_semi").select("doc_id", text_key(docs).alias("key"), words.alias("words")).distinct()
+    earlier = Window.partitionBy("doc_id").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("doc_id").alias("part_id"), F.col("key").alias("part_key"), F.sum("words").over(earlier).alias("offset"))
+    placed = docs.join(parts, (docs["doc_id"] == parts["part_id"]) & (text_key(docs) == parts["part_key"]), "left")
+    return placed.select(*(docs[c] for c in docs.columns), F.coalesce("offset", F.lit(0)).alias("offset"))
+
+
 def covered_runs(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id`` and ``runs``: for each document with windows of earlier documents, the runs
-    of their starts, each as ``first start * 2**32 + count``."""
-    docs = texts(docs)
+    of their starts, each as ``first start * 2**32 + count``. ``docs`` has the ``offset`` of
+    :func:`with_offsets`."""
+    docs = docs.where(F.col("doc_id").isNotNull())
     bits, merged = repeated_cells(docs, size)
     sketch = docs.sparkSession.sparkContext.broadcast(merged)
     factors, second = multipliers(size, 13), multipliers(size, 17)
@@ -168,13 +184,14 @@ def covered_runs(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, count = [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            places = zip(batch.column("doc_id").to_pylist(), batch.column("offset").to_pylist())
+            for (doc_id, offset), text in zip(places, batch.column("text")):
                 hashed = hash_words(split_words(text.as_py()))
                 h1 = hash_runs(hashed, factors)
                 at = np.flatnonzero(_is_repeated(h1, bits, sketch.value))
                 if len(at):
                     h2 = (hash_runs(hashed, second)[at] >> np.uint64(33)).astype(np.int32)
-                    held.append((h1[at], h2, np.full(len(at), doc_id), at.astype(np.int64)))
+                    held.append((h1[at], h2, np.full(len(at), doc_id), at.astype(np.int64) + offset))
                     count += len(at)
                 if count >= FLUSH_WINDOWS:
                     yield settle(held)
@@ -192,11 +209,13 @@ def covered_runs(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     )
 
 
-def keep_words(words: list[bytes], runs: np.ndarray, size: int) -> list[bytes]:
+def keep_words(words: list[bytes], runs: np.ndarray, size: int, offset: int = 0) -> list[bytes]:
     """The words that no window starting in one of the ``runs`` covers."""
     edges = np.zeros(len(words) + 1, np.int64)
-    start, count = runs >> 32, runs & 0xFFFFFFFF
-    np.add.at(edges, np.minimum(start, len(words)), 1)
+    start, count = (runs >> 32) - offset, runs & 0xFFFFFFFF
+    own = (start >= 0) & (start < len(words))
+    start, count = start[own], count[own]
+    np.add.at(edges, start, 1)
     np.add.at(edges, np.minimum(start + count + size - 1, len(words)), -1)
     kept = np.cumsum(edges[:-1]) == 0
     return [words[i] for i in np.flatnonzero(kept)]
@@ -205,17 +224,17 @@ def keep_words(words: list[bytes], runs: np.ndarray, size: int) -> list[bytes]:
 def drop_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words
     left joined by single spaces."""
-    runs = covered_runs(docs, size).withColumnRenamed("doc_id", "run_id")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = with_offsets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    runs = covered_runs(rows, size).withColumnRenamed("doc_id", "run_id")
     schema = "doc_id long, n_words long, n_removed long, kept binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
+            for text, runs, offset in zip(batch.column("text"), batch.column("runs"), batch.column("offset").to_pylist()):
                 words = left = split_words(text.as_py())
                 if runs.is_valid:
-                    left = keep_words(words, runs.values.to_numpy(), size)
+                    left = keep_words(words, runs.values.to_numpy(), size, offset)
                 total.append(len(words))
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
@@ -226,7 +245,7 @@ def drop_repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFram
 
     return (
         rows.join(runs, rows["doc_id"] == runs["run_id"], "left")
-        .select("doc_id", "text", "runs")
+        .select("doc_id", "text", "offset", "runs")
         .mapInArrow(cut, schema)
     )
 

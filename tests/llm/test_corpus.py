@@ -92,6 +92,49 @@ def test_similar_documents_are_linked(docs, no_docs, size, percent):
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+def test_links_among_many_pages_of_two_templates(spark):
+    """Pages that share most words with each other: links within a template, none between them, and
+    one chain of pages that only reach each other step by step."""
+    rng = random.Random(8)
+    pages = {}
+    for template in range(2):
+        words = _prose(700, 40).split() + _prose(701 + template, 12).split()
+        for i in range(400):
+            page = list(words)
+            page[rng.randrange(52)] = f"own{i}"
+            pages[1_000 * template + i] = page
+    chain = _prose(710, 60).split()
+    for i in range(8):
+        chain = [*chain[:5 * i], f"step{i}", *chain[5 * i + 1 :]]
+        pages[5_000 + i] = chain
+    sets = {i: {tuple(p[j : j + 3]) for j in range(len(p) - 2)} for i, p in pages.items()}
+    root = {i: i for i in sets}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in sets:
+        for j in sets:
+            if j < i and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                one, two = sorted((find(i), find(j)))
+                root[two] = one
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in pages.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, 3, 80).collect()}
+    assert found == {i: find(i) for i in sets}
+
+
+def test_a_repeated_id_loses_no_other_text(spark):
+    """Made-up rows that repeat an id: only the text that an earlier document holds goes."""
+    copied, own = _prose(720, 60), _prose(721, 60)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, own), (2, own)], "doc_id long, text string")
+    left = sorted((r["doc_id"], r["n_removed"], bytes(r["kept"]).decode()) for r in window_dedup.drop_repeated_windows(docs).collect())
+    assert left == [(1, 0, copied), (2, 0, own), (2, 0, own), (2, 60, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, copied), (2, own), (2, own)])
+
+
 def test_line_blocks_of_earlier_documents_go(spark, no_docs):
     a, b, c, d = (_prose(20 + i, 8) for i in range(4))
     rows = [(1, f"{a}\n{b}\nyes\n{c}"), (2, f"{d}\n{a}\n{b}\nyes\n{c}"), (3, "yes\nno"), (4, f"{a}\n{a}"), (5, None), (5, ""), (None, a)]
