@@ -346,6 +346,54 @@ def test_only_the_first_call_of_an_identifier_is_answered(spark):
     assert [(r["turn"], r["status"]) for r in found.collect()] == [(1, "ok"), (2, "ok"), (1, "unanswered"), (3, "unanswered")]
 
 
+CALLS = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+
+
+def test_odd_arguments_are_checked(spark):
+    """Arguments made up for the test: types given as a list, numbers that are no JSON, broken text."""
+    tools = {"find": {"type": ["object", "null"], "properties": {"q": {"type": ["string", "null"]}, "n": {"type": "integer"}, "z": {"type": "odd"}}}}
+    cases = {
+        '{"q":null,"n":2.0}': ("ok", '{"n":2.0,"q":null}'), "null": ("ok", "null"), '{"q":1}': ("invalid", '{"q":1}'),
+        '{"q":"\\ud83d"}': ("ok", '{"q":"\\ud83d"}'), '{"n":NaN}': ("invalid", '"{\\"n\\":NaN}"'), '{"n":1e999}': ("invalid", '"{\\"n\\":1e999}"'),
+        '{"n":true}': ("invalid", '{"n":true}'), '{"z":1}': ("invalid", '{"z":1}'), "[" * 5_000 + "]" * 5_000: ("invalid", None), "": ("invalid", '""'),
+    }
+    rows = [(i, 1, "assistant", None, [("a", "find", text)], None) for i, text in enumerate(cases)]
+    rows += [(i, 2, "tool", "done", None, "a") for i in range(len(cases))]
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, CALLS), tools).where("call_id = 'a'").collect()
+    json_of = {(r["conv_id"], r["turn"]): (r["status"], r["json"]) for r in found}
+    for i, (status, written) in enumerate(cases.values()):
+        assert json_of[i, 1][0] == json_of[i, 2][0] == status
+        assert written is None or json_of[i, 1][1] == f'{{"arguments":{written},"id":"a","name":"find","type":"call"}}'
+
+
+def test_linking_matches_a_plain_version(spark):
+    """Made-up logs with repeated, missing and early identifiers."""
+    rng = random.Random(12)
+    rows = []
+    for conv in range(40):
+        for turn in range(rng.randint(1, 12)):
+            kind, name = rng.choice(["call", "result", "plain"]), rng.choice("abc")
+            calls = [(name, "f", rng.choice(["{}", "[", "1"])) for name in rng.choices("abc", k=rng.randint(0, 3))] if kind == "call" else None
+            rows.append((conv, turn, "tool" if kind == "result" else "assistant", str(turn), calls, name if kind == "result" else None))
+    expected = []
+    for conv in range(40):
+        own, placed = [r for r in rows if r[0] == conv], []
+        calls = [(turn, place, *call) for _, turn, _, _, made, _ in own for place, call in enumerate(made or [], 1)]
+        first = {name: (turn, place, text == "{}") for turn, place, name, _, text in reversed(calls)}
+        answered = {r[5] for r in own if r[2] == "tool"}
+        for turn, place, name, _, text in calls:
+            known = first[name][:2] == (turn, place) and name in answered
+            placed.append(((turn, place, -1), turn, name, "invalid" if text != "{}" else "ok" if known else "unanswered"))
+        for _, turn, role, _, _, name in own:
+            call = first.get(name) if role == "tool" else None
+            status = "ok" if role != "tool" or call and call[2] else "invalid" if call else "orphan"
+            placed.append((((*call[:2], turn) if call else (turn, 0, turn if role == "tool" else -1)), turn, name, status))
+        expected += [(conv, *row[1:]) for row in sorted(placed)]
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, CALLS), {"f": {"type": "object"}}).orderBy("conv_id", "at")
+    assert [(r["conv_id"], r["turn"], r["call_id"], r["status"]) for r in found.collect()] == expected
+    assert tool_calls.link_tool_calls(spark.createDataFrame([], CALLS), {}).count() == 0
+
+
 def test_pipeline_keeps_its_columns(spark, docs, data_root):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, f"{data_root}/sf0.001")
