@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
-Each of ``TABLES`` tables projects vectors on ``PROJECTIONS`` random Gaussian directions and
-cuts each projection into ``INTERVALS`` intervals, which gives a table's buckets. A neighbour of
+Each of ``TABLES`` tables projects vectors on random Gaussian directions and cuts each projection
+into ``INTERVALS`` intervals, which gives a table's buckets. A larger table has more directions. A neighbour of
 a query at distance d differs from it by a normal deviate of width d on every direction, so the
 chance that it lies in a bucket is a product of normal probabilities. A query visits the buckets
 in the order of that chance, until their chances add up to ``SUCCESS``: few buckets where
@@ -11,13 +11,18 @@ tables are merged and ranked by their exact distance.
 The typical d comes from a sample of at most ``SAMPLE`` vectors; every vector is indexed. A query
 whose last neighbour lies farther off than that is searched again with its own distance as d, and
 one that found too few in all buckets. Where the tables together would visit more buckets than
-there are, one table is searched whole instead, which is exact. Buckets
-are searched in blocks of bounded size, so a bucket that holds a third of all vectors is split.
+there are, one table is searched whole instead, which is exact.
+
+Buckets that agree on the first directions form a region. Queries go to the regions they visit, and
+a region is shipped again only for every ``BLOCK_QUERIES`` that visit it. The number of regions grows
+with the table, so where neighbours are close, work and traffic grow in proportion. Regions are
+searched in slices of bounded size, so a bucket that holds a third of all vectors is split.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite components take no part,
 nor do those without an id or of another length than most. Equal vectors are indexed once, with
-as many of their ids as an answer can need; all of them appear in results as they should. Ties
-go to smaller ids.
+as many of their ids as an answer can need; all of them appear in results as they should. Repeated
+rows count once; an id with several vectors is a query and a candidate with each. Ties go to
+smaller ids.
 """
 
 from __future__ import annotations
@@ -35,13 +40,13 @@ from pyspark.sql import functions as F
 from feedpulse.llm.inputs import stored, table
 
 TABLES = 3
-PROJECTIONS = 8
+PROJECTIONS = 8  # at least
 INTERVALS = 3
-REGION_PROJECTIONS = 2  # buckets that agree on these are searched together
+REGION_PROJECTIONS = 2  # at least
 SUCCESS = 0.94
 SAMPLE = 2_000
 SLICE_VECTORS = 20_000
-BLOCK_QUERIES = 4_000
+BLOCK_QUERIES = 20_000
 
 _erf = np.frompyfunc(math.erf, 1, 1)
 
@@ -51,18 +56,23 @@ class HashTables:
     directions: np.ndarray  # table, dimension, projection
     edges: np.ndarray  # table, projection, inner interval bound
     reach: float  # distance at which neighbours are expected
+    regions: int  # groups of buckets that are searched together
+
+    @property
+    def projections(self) -> int:
+        return self.directions.shape[2]
 
     def project(self, vectors: np.ndarray, number: int) -> np.ndarray:
         return vectors @ self.directions[number]
 
     def buckets(self, vectors: np.ndarray, number: int) -> np.ndarray:
         inner = (self.project(vectors, number)[:, :, None] >= self.edges[number]).sum(2)
-        return inner @ INTERVALS ** np.arange(PROJECTIONS)
+        return inner @ INTERVALS ** np.arange(self.projections)
 
     def probes(self, query: np.ndarray, reach: float) -> np.ndarray:
         """For each table and bucket, whether the query visits it to find neighbours within
         ``reach``."""
-        whole = np.zeros((TABLES, INTERVALS**PROJECTIONS), bool)
+        whole = np.zeros((TABLES, INTERVALS**self.projections), bool)
         whole[0] = True
         if math.isinf(reach):
             return whole
@@ -82,22 +92,26 @@ class HashTables:
         return visited
 
 
-def fit_tables(sample: np.ndarray, rank: int, seed: int = 3) -> HashTables:
+def fit_tables(sample: np.ndarray, rank: int, held: int, seed: int = 3) -> HashTables:
     """Random directions, interval bounds with a random offset, and the sample's typical
-    distance to its ``rank``-th nearest other vector."""
+    distance to its ``rank``-th nearest other vector. ``held`` vectors are to be filed, so that a
+    region has about ``SLICE_VECTORS`` of them."""
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(TABLES, sample.shape[1], PROJECTIONS))
+    shared = max(REGION_PROJECTIONS, round(math.log(held / SLICE_VECTORS, INTERVALS)))
+    projections = max(PROJECTIONS, shared)
+    directions = rng.normal(size=(TABLES, sample.shape[1], projections))
     spread = np.einsum("nd,tdp->tnp", sample, directions)
     width = spread.std(1) + 1e-12
     middle = np.arange(1, INTERVALS) - INTERVALS / 2
-    shift = rng.uniform(-0.25, 0.25, size=(TABLES, PROJECTIONS, 1))
+    shift = rng.uniform(-0.25, 0.25, size=(TABLES, projections, 1))
     edges = spread.mean(1)[:, :, None] + width[:, :, None] * (middle + shift)
     some = sample[:200]
     squared = (some**2).sum(1)[:, None] + (sample**2).sum(1) - 2 * some @ sample.T
     squared[np.arange(len(some)), np.arange(len(some))] = np.inf
     nearest = np.sqrt(np.maximum(np.sort(squared, 1)[:, min(rank, len(sample)) - 1], 0))
     nearest = nearest[np.isfinite(nearest) & (nearest > 0)]
-    return HashTables(directions, edges, float(np.quantile(nearest, 0.75)) if len(nearest) else 1.0)
+    reach = float(np.quantile(nearest, 0.75)) if len(nearest) else 1.0
+    return HashTables(directions, edges, reach, INTERVALS**shared)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -117,9 +131,9 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def _hashed(rows: DataFrame, tables, probing: bool) -> DataFrame:
     """A row for each table and region that a vector is filed in (or that a query visits),
     with its bucket there (or the visited ones)."""
-    regions = INTERVALS**REGION_PROJECTIONS
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions = tables.value.regions
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -180,17 +194,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10) ->
     vectors = usable(vectors)
     spark = vectors.sparkSession
     # A query can need its own vector's first count + 1 ids: one of them is its own.
-    few = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")) <= count + 1
-    distinct = vectors.withColumn("few", few).where("few").groupBy("vector").agg(F.collect_list("vec_id").alias("ids"))
+    few = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")) <= count + 1
+    distinct = vectors.withColumn("few", few).where("few").groupBy("vector").agg(F.array_sort(F.collect_set("vec_id")).alias("ids"))
     distinct = stored(distinct, "distinct-vectors")
     sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toPandas()["vector"]
     if not len(sample):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     held = distinct.count()
     # The sample is thinner than the table, so its neighbours of a lower rank lie as far.
-    tables = spark.sparkContext.broadcast(fit_tables(np.stack(sample), math.ceil(count * len(sample) / held)))
+    tables = spark.sparkContext.broadcast(fit_tables(np.stack(sample), math.ceil(count * len(sample) / held), held))
 
-    asked = vectors.where(is_query)
+    asked = vectors.where(is_query).distinct()
 
     @F.arrow_udf("double")
     def reach(vectors: pa.Array) -> pa.Array:
@@ -198,17 +212,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10) ->
         near = tables.value.reach
         return pa.array([math.inf if tables.value.probes(v, near)[0].all() else near for v in _matrix(vectors)], pa.float64())
 
-    queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query")).withColumn("reach", reach("vector"))
+    queries = asked.select("vector").distinct().withColumn("query", F.xxhash64("vector")).withColumn("reach", reach("vector"))
     queries = stored(queries, "distinct-queries")
-    slices = math.ceil(held / SLICE_VECTORS)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    one_of = lambda n: F.pmod(F.xxhash64("vector"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
+    one_of = lambda n: F.pmod(F.xxhash64("vector"), n).cast("int")
     keys = ["tbl", "region", "slice", "block"]
 
     def searched(queries: DataFrame) -> DataFrame:
-        blocks = math.ceil(max(queries.count(), 1) / BLOCK_QUERIES)
-        index = _hashed(distinct, tables, False).withColumn("slice", one_of(slices)).withColumn("block", every(blocks))
-        probes = _hashed(queries, tables, True).withColumn("block", one_of(blocks)).withColumn("slice", every(slices))
+        index, probes = _hashed(distinct, tables, False), _hashed(queries, tables, True)
+        sizes = index.groupBy("tbl", "region").agg(F.ceil(F.count("*") / SLICE_VECTORS).alias("slices"))
+        if queries.count() > BLOCK_QUERIES:
+            probes = stored(probes, "probes")
+            sizes = sizes.join(probes.groupBy("tbl", "region").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks")), ["tbl", "region"])
+        else:
+            sizes = sizes.withColumn("blocks", F.lit(1))
+        sizes = stored(sizes, "regions")  # a few for every slice of the table
+        place = lambda rows, own, other: (
+            rows.join(sizes, ["tbl", "region"]).withColumn(own, one_of(F.col(f"{own}s"))).withColumn(other, every(F.col(f"{other}s")))
+            .drop("slices", "blocks")
+        )
+        index, probes = place(index, "slice", "block"), place(probes, "block", "slice")
         found = probes.groupBy(*keys).cogroup(index.groupBy(*keys))
         return found.applyInPandas(_search(count + 1), "query long, vec_id long, score double")
 
@@ -227,7 +250,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10) ->
     # Back from distinct query vectors to all queries, each without itself.
     same = queries.select("vector", "query").join(asked.withColumnRenamed("vec_id", "query_id"), "vector")
     answers = same.select("query", "query_id").join(found, "query").where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("score", "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 

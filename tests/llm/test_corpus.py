@@ -286,6 +286,25 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, [rng.gauss(i % 5, 0.2) for _ in range(6)]) for i in range(400)]
+    vectors = spark.createDataFrame(rows + rows[:60] * 3 + [(0, rows[7][1])], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest, "SLICE_VECTORS", 20)  # more regions, slices and blocks, as in a large table
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 5)
+    found = nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 5).collect()
+    hits = 0
+    for query in range(0, 400, 20):
+        own = sorted((r["rank"], r["vec_id"]) for r in found if r["query_id"] == query)
+        if query == 0:  # this id has two vectors, each with neighbours of its own
+            assert [rank for rank, _ in own] == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+            continue
+        assert [rank for rank, _ in own] == [1, 2, 3, 4, 5] and len({i for _, i in own}) == 5
+        others = sorted((sum((x - y) ** 2 for x, y in zip(v, rows[query][1])), i) for i, v in rows if i != query)
+        hits += len({i for _, i in others[:5]} & {i for _, i in own})
+    assert hits >= 0.9 * 5 * 19
+
+
 @pytest.mark.parametrize("crowd", [0, 600])
 def test_isolated_vectors_have_all_their_neighbours(spark, crowd):
     rng = random.Random(6)
