@@ -8,7 +8,8 @@ the text's length, give the score.
 
 The lexicon is learned from labelled documents: word beginnings much more frequent in toxic
 ones, weighted by log odds. Words with such a beginning that only harmless documents use become
-exceptions. At most ``SAMPLE_DOCS`` labelled documents are used, chosen by a hash of their id.
+exceptions, and so do phrases of two or three words around one ("trash can"), if toxic documents would
+have them too were they as common there. At most ``SAMPLE_DOCS`` labelled documents are used, chosen by a hash of their id.
 
 Defined cases: an empty or null text has no matches and gets the score of a text without any.
 Without labelled documents of both kinds the lexicon is empty and every score is the base rate.
@@ -37,6 +38,8 @@ STEM_CHARS = range(4, 13)
 MIN_TOXIC_DOCS = 3
 MIN_TOXIC_SHARE = 0.01
 MIN_WEIGHT = 3.0
+# An exception phrase occurs in at least so many harmless documents, and as many toxic ones lack it.
+MIN_PHRASE_DOCS = 3
 
 # Letters of other scripts that look like Latin ones, then digits and signs used as letters.
 LOOKALIKES = {
@@ -108,6 +111,35 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(float(v) for v in w)
 
 
+def _phrases(text: str, weights: dict[str, float]) -> dict[str, set[str]]:
+    """For each lexicon entry in a folded text, the phrases of up to three words around it."""
+    words = [match.span() for match in _WORD.finditer(text)]
+    joined = [text[a:b] == " " for (_, a), (b, _) in zip(words, words[1:])]  # with the next word
+    found: dict[str, set[str]] = {}
+    for i, (start, end) in enumerate(words):
+        entry = next((text[start : start + n] for n in STEM_CHARS if n <= end - start and text[start : start + n] in weights), None)
+        if entry:
+            for first, last in ((i - 1, i), (i, i + 1), (i - 1, i + 1), (i - 2, i), (i, i + 2)):
+                if first >= 0 and last < len(words) and all(joined[first:last]):
+                    found.setdefault(entry, set()).add(text[words[first][0] : words[last][1]])
+            found.setdefault(entry, set())
+    return found
+
+
+def exception_phrases(rows: list[tuple[str, int]], weights: dict[str, float]) -> list[str]:
+    """Phrases around entries that only harmless documents use. Few enough of them say nothing: if a
+    phrase were as common in the toxic documents with its entry, ``MIN_PHRASE_DOCS`` would have it."""
+    entries, phrases = (Counter(), Counter()), (Counter(), Counter())
+    for text, toxic in rows:
+        for entry, around in _phrases(text, weights).items():
+            entries[toxic][entry] += 1
+            phrases[toxic].update((entry, phrase) for phrase in around)
+    return [
+        phrase for (entry, phrase), n in phrases[0].items()
+        if n >= MIN_PHRASE_DOCS and not phrases[1][entry, phrase] and n * entries[1][entry] >= MIN_PHRASE_DOCS * entries[0][entry]
+    ]
+
+
 def learn_lexicon(rows: Iterable[tuple[str | None, int]]) -> Lexicon:
     """A lexicon from (text, 0 or 1) pairs; copies of a text count once."""
     rows = list({fold(text): int(toxic) for text, toxic in rows}.items())
@@ -136,10 +168,8 @@ def learn_lexicon(rows: Iterable[tuple[str | None, int]]) -> Lexicon:
         # Spelled out as far as most of its documents agree: "idiot" rather than "idio".
         full = max((s for s in likely if s.startswith(stem) and stems[1][s] >= 0.8 * stems[1][stem]), key=len)
         weights[full] = likely[full]
-    exceptions = tuple(
-        sorted(w for w, n in counts[0].items() if n >= 2 and not counts[1][w] and w not in weights
-               and any(w[:k] in weights for k in STEM_CHARS))
-    )
+    words = (w for w, n in counts[0].items() if n >= 2 and not counts[1][w] and w not in weights and any(w[:k] in weights for k in STEM_CHARS))
+    exceptions = tuple(sorted({*words, *exception_phrases(rows, weights)}))
     draft = Lexicon(weights, exceptions, (0.0, 0.0, 0.0))
     matcher = automaton(draft)
     x = np.array([features(text, matcher) for text, _ in rows])

@@ -342,6 +342,24 @@ def test_lexicon_folds_and_spares():
     assert score("the trash can") == score("videotrash") == score(None) == score("") == 0
 
 
+def test_exception_phrases_are_learned():
+    """Texts made up for the test: an insult that is harmless in one phrase."""
+    other = lambda i: _prose(800 + i, 6)
+    rows = [(f"{other(i)} you are trash {other(i + 50)}", 1) for i in range(30)]
+    rows += [(f"{other(i)} the trash can {other(i + 90)}", 0) for i in range(100, 106)] + [(other(i), 0) for i in range(200, 400)]
+    lexicon = toxicity.learn_lexicon(rows)
+    assert "trash" in lexicon.weights and "trash can" in lexicon.exceptions
+    matcher = toxicity.automaton(lexicon)
+    score = lambda text: toxicity.features(toxicity.fold(text), matcher)[0]
+    assert score("What TR4SH!") > 0 == score("Put it into the trash can.")
+
+
+def test_no_labels_and_no_documents(spark, no_docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    lexicon = toxicity.lexicon_from_labels(no_docs, labels)
+    assert no_docs.select(toxicity.toxicity_score(F.col("text"), lexicon)).count() == 0
+
+
 def test_tool_calls_are_linked_and_checked(spark):
     schema = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
     rows = [
