@@ -11,9 +11,9 @@ Rather than recompute every poll from raw rows, each row is placed once:
 * it stays visible until the lookback drops its day, which depends only on its bucket.
 
 So the metrics of a bucket at poll ``p`` are running sums, over polls up to ``p``, of what
-became visible at each poll. Raw rows are aggregated once into per-(bucket, poll) increments
-(distinct users enter at the first poll they are seen in that bucket); the increments are laid
-on a poll grid of at most two days per bucket and summed with a running window. Everything
+became visible at each poll. Raw rows are read once and aggregated into per-(bucket, poll) increments
+(distinct users enter at the first poll they are seen in that bucket). Their running sums hold from
+one increment to the next, for at most two days of polls per bucket. Everything
 after the first aggregation is sized by polls x buckets in a two-day lookback, not by the data.
 The detector then runs per (poll, metric) series; each series holds at most two days of buckets.
 """
@@ -40,6 +40,9 @@ from feedpulse.operators.feed import is_like, is_view
 from feedpulse.plans import inputs
 
 
+COUNTS = ("rows", "views", "likes", "users", "messages")
+
+
 def _interval(minutes: int) -> Column:
     return F.expr(f"INTERVAL {minutes} MINUTES")
 
@@ -68,31 +71,17 @@ def _increments(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.count_if(is_view() & logged_in).alias("views"),
         F.count_if(is_like() & logged_in).alias("likes"),
     )
-    feed_inc = per_user.groupBy("ts", F.col("p0").alias("p")).agg(
-        F.sum("rows").alias("d_rows"),
-        F.sum("views").alias("d_views"),
-        F.sum("likes").alias("d_likes"),
-    )
-    new_users = (
-        per_user.where(logged_in)
-        .groupBy("ts", "user_id")
-        .agg(F.min("p0").alias("p"))
-        .groupBy("ts", "p")
-        .agg(F.count(F.lit(1)).alias("d_users"))
-    )
-    msg_inc = messages.groupBy("ts", F.col("p0").alias("p")).agg(
-        F.count(F.lit(1)).alias("d_messages")
+    first_seen = F.min("p0").over(Window.partitionBy("ts", "user_id"))
+    feed_inc = (
+        per_user.withColumn("new", logged_in & (F.col("p0") == first_seen))
+        .groupBy("ts", F.col("p0").alias("p"))
+        .agg(*[F.sum(c).alias(c) for c in ("rows", "views", "likes")], F.count_if("new").alias("users"))
     )
-    zero = F.lit(0).cast("long")
+    msg_inc = messages.groupBy("ts", F.col("p0").alias("p")).agg(F.count(F.lit(1)).alias("messages"))
     return (
-        feed_inc.select("ts", "p", "d_rows", "d_views", "d_likes",
-                        zero.alias("d_users"), zero.alias("d_messages"))
-        .unionByName(new_users.select("ts", "p", zero.alias("d_rows"), zero.alias("d_views"),
-                                      zero.alias("d_likes"), "d_users", zero.alias("d_messages")))
-        .unionByName(msg_inc.select("ts", "p", zero.alias("d_rows"), zero.alias("d_views"),
-                                    zero.alias("d_likes"), zero.alias("d_users"), "d_messages"))
+        feed_inc.unionByName(msg_inc, allowMissingColumns=True)
         .groupBy("ts", "p")
-        .agg(*[F.sum(c).alias(c) for c in ("d_rows", "d_views", "d_likes", "d_users", "d_messages")])
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS])
     )
 
 
@@ -111,20 +100,11 @@ def bucket_metrics_at_polls(
     )
     step = _interval(minutes)
     last_seen = F.least(F.date_add(F.to_date("ts"), 2).cast("timestamp") - step, ts_literal(last_poll))
-    grid = (
-        inc.groupBy("ts")
-        .agg(F.min("p").alias("p_first"))
-        .select("ts", F.explode(F.sequence("p_first", last_seen, step)).alias("p"))
-    )
-    running = Window.partitionBy("ts").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
-    cum = grid.join(inc, ["ts", "p"], "left").select(
-        "ts",
-        "p",
-        *[
-            F.sum(F.coalesce(F.col(f"d_{c}"), F.lit(0))).over(running).alias(c)
-            for c in ("rows", "views", "likes", "users", "messages")
-        ],
-    )
+    by_poll = Window.partitionBy("ts").orderBy("p")
+    until = F.coalesce(F.lead("p").over(by_poll) - step, last_seen)
+    running = by_poll.rowsBetween(Window.unboundedPreceding, 0)
+    cum = inc.select("ts", "p", until.alias("until"), *[F.sum(c).over(running).alias(c) for c in COUNTS])
+    cum = cum.withColumn("p", F.explode(F.sequence("p", "until", step)))
     return cum.where((F.col("rows") > 0) & (F.col("messages") > 0)).select(
         F.col("p").alias("poll_time"),
         "ts",
