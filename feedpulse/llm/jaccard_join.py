@@ -11,8 +11,9 @@ per cent. The join keeps a token-group matrix:
 4. First, each group is opened by itself and with the first group of its tokens. That joins up
    crowds such as pages made from one template, of which any two link, in work that grows with their
    number and not with its square.
-5. Then groups are split by what they are connected to, and opened where they qualify. Two groups
-   that are connected need no comparison, so a token that only they have is left out.
+5. Then each group is parted in two: the sets that are connected with most of it, and the others. Parts
+   are opened where they qualify. Two that are connected need no comparison, so a token that only
+   they have is left out.
 
 "Rarest" is by the cell of a count sketch of the whole corpus. The order only has to be the same
 everywhere, so a full sketch makes more groups qualify and never loses a link. Each opened pair
@@ -31,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.inputs import stored, table, text_key, texts
@@ -262,12 +263,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     # All other groups that qualify, unless they are connected.
     joined = connect(links).select(F.col("u").alias("text_id"), "root")
-    split = stored(
-        near.join(joined, "text_id", "left")
-        .withColumn("root", F.coalesce("root", "text_id"))
-        .select("text_id", F.xxhash64("g", "root").alias("g"), F.col("g").alias("old"), "root"),
-        "split-groups",
-    )
+    count = lambda *keys: F.count("*").over(Window.partitionBy(*keys))
+    split = near.join(joined, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    split = split.withColumn("most", 2 * count("g", "root") > count("g"))
+    part = F.xxhash64("g", "most")
+    # The others have no root in common; their part counts as connected with no other.
+    root = F.when(F.col("most"), F.col("root")).otherwise(part)
+    split = stored(split.select("text_id", part.alias("g"), F.col("g").alias("old"), root.alias("root")), "split-groups")
     entries = rare.drop("g").join(split, "text_id").select("g", "old", "root", F.explode("tokens").alias("token"))
     spread = entries.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("token")
     matrix = entries.join(spread, "token").groupBy("token").agg(F.collect_set(F.struct("g", "old", "root")).alias("groups"))
