@@ -436,3 +436,24 @@ def test_pipeline_keeps_its_columns(spark, docs, data_root):
         kept = stage(spark, docs, f"{data_root}/sf0.001")
         assert kept.columns == docs.columns, name
         assert 0 < kept.count() <= len(TEXTS)
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Made-up documents, one for each reason to go, and what the last stage makes of the others."""
+    clean = [_prose(900 + i, 80) for i in range(6)]
+    item = _prose(950, 40)
+    texts = {1: clean[0], 2: clean[0], 3: f"{clean[1]}\n{clean[2]}", 4: f"{clean[3]}\n{clean[1]}", 5: f"{clean[4]} {item}", 6: clean[5], 7: None}
+    texts[8] = clean[5].rsplit(" ", 1)[0] + " changed"
+    toxic = {20 + i: f"{_prose(960 + i, 9)} you idiot {_prose(990 + i, 9)}" for i in range(40)}
+    harmless = {80 + i: _prose(1_100 + i, 30) for i in range(80)}
+    rows = [(i, t, "en", None, len(t or "")) for i, t in (texts | toxic | harmless).items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i in toxic)) for i in (*toxic, *harmless)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    assert kept.columns == ["doc_id", "lang", "source", "tokens"]
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks(f"{TOKENIZERS}/{byte_bpe.RANKS_FILE}"))
+    found = {r["doc_id"]: encoding.decode(r["tokens"]) for r in kept.collect()}
+    expected = {1: clean[0], 3: texts[3], 4: clean[3], 6: clean[5], 7: ""}  # 4 loses the line that 3 holds
+    assert found == expected | harmless
