@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedpulse.sources.schemas import FEED_SCHEMA, MART_SCHEMA, MESSAGE_SCHEMA
 
 
 def feed_df(spark, rows):
@@ -21,3 +21,11 @@ def message_df(spark, rows):
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
+
+
+def write_tables(spark, folder, feed=(), messages=(), mart=()):
+    """A folder of tables, as the jobs read them, from hand-built rows."""
+    feed_df(spark, feed).write.parquet(f"{folder}/feed_actions.parquet")
+    message_df(spark, messages).write.parquet(f"{folder}/message_actions.parquet")
+    spark.createDataFrame(list(mart), MART_SCHEMA).write.parquet(f"{folder}/summarized_metrics.parquet")
+    return folder
