@@ -156,7 +156,8 @@ def encode_texts(
     unstitched = by_chunk.where(F.col("tokens").isNull()).select("key")
     whole = texts.join(unstitched, "key", "left_semi").select("key", encode_whole(F.col("text"), ranks).alias("tokens"))
     encoded = by_chunk.where(F.col("tokens").isNotNull()).unionByName(whole).withColumnRenamed("key", "text_sha")
-    long = long.join(encoded, F.sha2(long["text"], 256) == encoded["text_sha"]).drop("text_sha")
+    joined = long.join(encoded, F.sha2(long["text"], 256) == encoded["text_sha"])
+    long = joined.select(*(long[c] for c in long.columns), encoded["tokens"])
     return short.unionByName(long)
 
 

@@ -206,8 +206,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     joined = docs.join(gone, (docs["doc_id"] == gone["gone_id"]) & (text_key(docs) == gone["gone_key"]), "left")
     others = [docs[c] for c in docs.columns if c not in ("text", "lines_removed")]
-    removed = F.coalesce(F.size("gone_lines"), F.lit(0)).alias("lines_removed")
-    return joined.select(*others, _without(docs["text"], F.col("gone_lines")).alias("text"), removed)
+    removed = F.coalesce(F.size(gone["gone_lines"]), F.lit(0)).alias("lines_removed")
+    return joined.select(*others, _without(docs["text"], gone["gone_lines"]).alias("text"), removed)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
