@@ -15,6 +15,10 @@ per cent. The join keeps a token-group matrix:
    are opened where they qualify. Two that are connected need no comparison, so a token that only
    they have is left out.
 
+Texts that share a passage qualify too, though most are far from a link. So before groups are opened,
+which takes all tokens of their sets, the parity bits of the sets (:func:`parity_bits`) tell whether any
+two of them can link at all.
+
 "Rarest" is by the cell of a count sketch of the whole corpus. The order only has to be the same
 everywhere, so a full sketch makes more groups qualify and never loses a link. Each opened pair
 of groups reports a spanning forest of its links, not every pair.
@@ -53,6 +57,37 @@ def shingle_set(text: str, size: int) -> np.ndarray:
     return np.unique(hash_runs(hashes, multipliers(size, 100 + size))) if size else hashes
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """For each of at least ``len(tokens)`` cells whether it holds an odd number of the tokens.
+
+    A token that only one of two sets has changes one cell, so the sets differ in at least as many
+    tokens as their bits do. Both halves of the bits, combined by XOR, are the bits for half as many cells."""
+    cells = max(64, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<u8")
+
+
+def may_link(one: list[tuple[int, np.ndarray]], two: list[tuple[int, np.ndarray]], percent: int) -> bool:
+    """Whether a set of ``one`` can link with a set of ``two``, by their sizes and parity bits. Sets
+    that do link are always found."""
+
+    def folded(bits: np.ndarray, words: int) -> np.ndarray:
+        return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, words), axis=1)
+
+    alike: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for n, bits in two:
+        alike.setdefault(len(bits), []).append((n, bits))
+    others = [(np.array([n for n, _ in sets]), np.stack([bits for _, bits in sets])) for sets in alike.values()]
+    for n, bits in one:
+        for sizes, rows in others:
+            words = min(len(bits), rows.shape[1])
+            apart = np.bitwise_count(folded(bits[None], words) ^ folded(rows, words)).sum(axis=1, dtype=np.int64)
+            apart = np.maximum(apart, abs(sizes - n))
+            if ((100 + percent) * apart <= (100 - percent) * (sizes + n)).any():
+                return True
+    return False
+
+
 def _counts(tokens: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
     cells = np.concatenate(tokens) >> np.uint64(64 - CELL_BITS)
     counts = np.bincount(cells.astype(np.int64), minlength=1 << CELL_BITS).astype("<u4")
@@ -70,18 +105,19 @@ def _merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def describe_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """One row a document (``doc_id``, ``text_id``, set size ``n``, a 128-bit signature of the set
-    and its smallest hash ``low``), and the corpus-wide frequency rank of every sketch cell."""
-    schema = "doc_id long, text_id long, n int, s1 long, s2 long, low long, block int, cells binary"
+    """One row a document (``doc_id``, ``text_id``, set size ``n``, a 128-bit signature of the set,
+    its smallest hash ``low`` and its ``parity`` bits), and the corpus-wide frequency rank of every
+    sketch cell."""
+    schema = "doc_id long, text_id long, n int, s1 long, s2 long, low long, parity binary, block int, cells binary"
     second = multipliers(1, 5)[0]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
-            rows = [(None, None, None, None, None, None, *x) for x in _counts(held)]
+            rows = [(None, None, None, None, None, None, None, *x) for x in _counts(held)]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        names = ["doc_id", "text_id", "n", "s1", "s2", "low", "block", "cells"]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.binary(), pa.int32(), pa.binary()]
+        names = ["doc_id", "text_id", "n", "s1", "s2", "low", "parity", "block", "cells"]
         held, count = [], 0
         for batch in batches:
             rows = []
@@ -90,7 +126,8 @@ def describe_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                 tokens = shingle_set(text.as_py(), size)
                 sums = np.array([tokens.sum(), mix(tokens * second).sum()], np.uint64).view(np.int64)
                 low = tokens[:1].view(np.int64).tolist() or [0]
-                rows.append((doc_id, text_id, len(tokens), int(sums[0]), int(sums[1]), low[0], None, None))
+                parity = parity_bits(tokens).tobytes()
+                rows.append((doc_id, text_id, len(tokens), int(sums[0]), int(sums[1]), low[0], parity, None, None))
                 held.append(tokens)
                 count += len(tokens)
                 if count >= FLUSH_TOKENS:
@@ -165,6 +202,42 @@ def linked_roots(ids: list[int], sets: list[np.ndarray], split: int, percent: in
     return [(ids[i], ids[find(i)]) for i in range(len(sets)) if find(i) != i]
 
 
+def _named_groups(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``sets`` in the groups that ``pairs`` names."""
+    wanted = pairs.select(F.col("a").alias("g")).union(pairs.where("b is not null").select("b")).distinct()
+    return sets.join(wanted, "g")
+
+
+def _with_members(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the ``members`` of both groups, as ``one`` and ``two``."""
+    one = groups.select(F.col("g").alias("a"), F.col("members").alias("one"))
+    two = groups.select(F.col("g").alias("b"), F.col("members").alias("two"))
+    return pairs.join(one, "a").join(two, "b", "left")
+
+
+def _possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of groups in which two sets can link. Where ``b`` is null, both are of one group."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def members(group: pa.ListScalar) -> list[tuple[int, np.ndarray]]:
+            return [(m["n"], np.frombuffer(m["parity"], "<u8")) for m in group.as_py()]
+
+        def linkable(one: pa.ListScalar, two: pa.ListScalar) -> bool:
+            sets = members(one)
+            if two.is_valid:
+                return may_link(sets, members(two), percent)
+            return any(may_link([x], sets[i:], percent) for i, x in enumerate(sets[:-1], 1))
+
+        for batch in batches:
+            kept = [linkable(one, two) for one, two in zip(batch.column("one"), batch.column("two"))]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    # Different sets may have the same bits, so each comes with its id.
+    member = F.struct("text_id", "n", "parity")
+    groups = _named_groups(pairs, sets).groupBy("g").agg(F.collect_set(member).alias("members"))
+    return _with_members(pairs, groups).select("a", "b", "one", "two").mapInArrow(possible, "a long, b long")
+
+
 def _open_groups(pairs: DataFrame, percent: int) -> DataFrame:
     """``u`` and ``v``: the links found in pairs of groups. A row holds the members of both
     groups; the second is null where a group is compared with itself."""
@@ -217,17 +290,14 @@ def text_ids(docs: DataFrame) -> Column:
 
 
 def _opened_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links in groups of ``sets`` (``text_id``, ``g``) that ``pairs`` (``a``, ``b``) names. Where
-    ``b`` is null the group is compared with itself."""
-    wanted = pairs.select(F.col("a").alias("g")).union(pairs.where("b is not null").select("b")).distinct()
-    members = sets.join(wanted, "g")
+    """The links in groups of ``sets`` (``text_id``, ``g``, ``n``, ``parity``) that ``pairs`` (``a``, ``b``)
+    names. Where ``b`` is null the group is compared with itself."""
+    pairs = stored(_possible_pairs(pairs, sets, percent), "possible-pairs")
+    members = _named_groups(pairs, sets).select("text_id", "g")
     full = _token_lists(docs.join(members.select("text_id").distinct(), "text_id", "left_semi"), lambda text: shingle_set(text, size))
     # Equal rows have one text_id and equal tokens.
     groups = full.join(members, "text_id").groupBy("g").agg(F.collect_set(F.struct("text_id", "tokens")).alias("members"))
-    groups = stored(groups, "groups")
-    one = groups.select(F.col("g").alias("a"), F.col("members").alias("one"))
-    two = groups.select(F.col("g").alias("b"), F.col("members").alias("two"))
-    return stored(_open_groups(pairs.join(one, "a").join(two, "b", "left"), percent), "group-links")
+    return stored(_open_groups(_with_members(pairs, stored(groups, "groups")), percent), "group-links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -241,17 +311,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     described, ranks = describe_sets(docs, size)
     ranks = spark.sparkContext.broadcast(ranks)
     same = ["n", "s1", "s2"]
-    classes = described.where("n > 0").groupBy(*same).agg(F.min("text_id").alias("rep"), F.first("low").alias("low"))
+    classes = described.where("n > 0").groupBy(*same).agg(
+        F.min("text_id").alias("rep"), F.first("low").alias("low"), F.first("parity").alias("parity")
+    )
     crowds = classes.groupBy("low").agg(F.count("*").alias("sets")).where(F.col("sets") > GROUP_SETS)
     part = F.pmod(F.xxhash64("s1", "s2"), F.ceil(F.coalesce("sets", F.lit(1)) / GROUP_SETS).cast("long"))
     classes = stored(
-        classes.join(crowds, "low", "left").select(*same, "rep", F.xxhash64("low", part).alias("g")), "classes"
+        classes.join(crowds, "low", "left").select(*same, "rep", "parity", F.xxhash64("low", part).alias("g")), "classes"
     )
 
     # Smaller sets link with no other: one token apart is already too far.
-    near = classes.where(F.col("n") >= percent // (100 - percent)).select(F.col("rep").alias("text_id"), "g")
+    near = classes.where(F.col("n") >= percent // (100 - percent)).select(F.col("rep").alias("text_id"), "g", "n", "parity")
     rare = _token_lists(docs, lambda text: rare_tokens(shingle_set(text, size), ranks.value, percent))
-    rare = stored(rare.join(near, "text_id"), "rare-tokens")
+    rare = stored(rare.join(near.select("text_id", "g"), "text_id"), "rare-tokens")
 
     # Each group by itself and with the first one of its tokens.
     entries = rare.select("g", F.explode("tokens").alias("token"))
@@ -269,7 +341,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     part = F.xxhash64("g", "most")
     # The others have no root in common; their part counts as connected with no other.
     root = F.when(F.col("most"), F.col("root")).otherwise(part)
-    split = stored(split.select("text_id", part.alias("g"), F.col("g").alias("old"), root.alias("root")), "split-groups")
+    split = stored(split.select("text_id", part.alias("g"), F.col("g").alias("old"), root.alias("root"), "n", "parity"), "split-groups")
     entries = rare.drop("g").join(split, "text_id").select("g", "old", "root", F.explode("tokens").alias("token"))
     spread = entries.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("token")
     matrix = entries.join(spread, "token").groupBy("token").agg(F.collect_set(F.struct("g", "old", "root")).alias("groups"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedpulse.llm import byte_bpe, decontaminate, jaccard_join, language, line_dedup
 from feedpulse.llm import nearest, token_files, tool_calls, toxicity, window_dedup
+from feedpulse.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, tokens int, runs int"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -125,6 +128,37 @@ def test_links_among_many_pages_of_two_templates(spark):
     assert found == {i: find(i) for i in sets}
 
 
+def test_texts_that_only_share_passages_take_little_room(spark):
+    """Each passage stands in two texts, yet few of these are copies: the tokens of the others are not
+    laid side by side, which would take more room than the texts."""
+    passages = [_prose(800 + i, 700) for i in range(201)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(200)]
+    rows += [(1_000 + i, rows[i][1] + " end") for i in (3, 14)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Path(checkpoint_root(spark).removeprefix("file://"), "feedpulse")
+    before = set(kept.glob("groups-*"))
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, 3, 90).collect()}
+    assert found == {i: i % 1_000 for i, _ in rows}
+    taken = sum(f.stat().st_size for folder in set(kept.glob("groups-*")) - before for f in folder.glob("*.parquet"))
+    assert 0 < taken < sum(len(text) for _, text in rows) / 10
+
+
+def test_parity_bits_never_rule_out_a_link():
+    rng = np.random.default_rng(5)
+    for n in (1, 9, 60, 64, 65, 129, 1_000, 1_030):
+        for percent in (80, 90, 99):
+            tokens = rng.integers(0, 2**64, 2 * n, dtype=np.uint64)
+            for own in range(n // 4 + 1):
+                for a, b in ((tokens[:n], tokens[own:n]), (tokens[:n], tokens[own : n + own])):
+                    common = len(np.intersect1d(a, b))
+                    if 100 * common >= percent * (len(a) + len(b) - common):
+                        one, two = ((len(s), jaccard_join.parity_bits(s)) for s in (a, b))
+                        assert jaccard_join.may_link([one], [two], percent)
+                        assert jaccard_join.may_link([two], [one], percent)
+            far = [(n, jaccard_join.parity_bits(s)) for s in (tokens[:n], tokens[n:])]
+            assert n < 60 or not jaccard_join.may_link(far[:1], far[1:], percent)
+
+
 def test_a_repeated_id_loses_no_other_text(spark):
     """Made-up rows that repeat an id: only the text that an earlier document holds goes."""
     copied, own = _prose(720, 60), _prose(721, 60)
